@@ -35,14 +35,23 @@ def trim_ws(c: Column | str) -> Column:
     return F.trim(_col(c).cast("string"), F.lit(UNICODE_WHITESPACE))
 
 
-def blank_to_null(c: Column | str) -> Column:
+def _trimmed(c: Column | str, trimmed: bool) -> Column:
+    return _col(c) if trimmed else trim_ws(c)
+
+
+# Each cleaner takes `trimmed=True` when its input is already trimmed, so a
+# staging projection can trim every value once and refer to the result;
+# nested conditions then repeat only a cheap column reference.
+
+
+def blank_to_null(c: Column | str, trimmed: bool = False) -> Column:
     """Trimmed text; empty becomes null, with no default."""
-    return F.nullif(trim_ws(c), F.lit(""))
+    return F.nullif(_trimmed(c, trimmed), F.lit(""))
 
 
-def fill_unknown(c: Column | str) -> Column:
+def fill_unknown(c: Column | str, trimmed: bool = False) -> Column:
     """Trimmed text with case kept; null or empty becomes UNKNOWN."""
-    return F.coalesce(blank_to_null(c), F.lit(UNKNOWN))
+    return F.coalesce(blank_to_null(c, trimmed), F.lit(UNKNOWN))
 
 
 def strip_whole_tail(c: Column) -> Column:
@@ -50,37 +59,46 @@ def strip_whole_tail(c: Column) -> Column:
     return F.regexp_replace(c, r"^([0-9]+)\.0$", "$1")
 
 
-def code_to_text(c: Column | str) -> Column:
+def code_to_text(c: Column | str, trimmed: bool = False) -> Column:
     """A numeric code as canonical text: trimmed, '.0' tail dropped, UNKNOWN when missing."""
-    return F.coalesce(F.nullif(strip_whole_tail(trim_ws(c)), F.lit("")), F.lit(UNKNOWN))
+    return F.coalesce(F.nullif(strip_whole_tail(_trimmed(c, trimmed)), F.lit("")), F.lit(UNKNOWN))
 
 
-def integer_code(c: Column | str) -> Column:
+def integer_code(c: Column | str, trimmed: bool = False) -> Column:
     """Canonical integer text ('07' -> '7', '1.0' -> '1'); anything not a whole number is null.
 
     Leading zeros are removed as text, so arbitrarily long digit runs never overflow.
     """
-    t = strip_whole_tail(trim_ws(c))
-    return F.when(t.rlike(r"^[0-9]+$"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
+    t = _trimmed(c, trimmed)
+    return F.when(
+        t.rlike(r"^[0-9]+(\.0)?$"),
+        F.regexp_replace(t, r"^0*([0-9]+?)(\.0)?$", "$1"),
+    )
 
 
-def recode_keep_null(c: Column | str, code: str = "CHANGE CODE", replacement: str = "C") -> Column:
+def recode_keep_null(
+    c: Column | str, code: str = "CHANGE CODE", replacement: str = "C", trimmed: bool = False
+) -> Column:
     """Trimmed code with one literal recoded; empty becomes null; other values are kept."""
-    t = blank_to_null(c)
-    return F.when(t == F.lit(code), F.lit(replacement)).otherwise(t)
+    t = _trimmed(c, trimmed)
+    return F.when(t == F.lit(code), F.lit(replacement)).when(t != F.lit(""), t)
 
 
 def recode_with_default(
-    c: Column | str, code: str = "ENGINE SHUT DOWN", replacement: str = "ENGINE SHUTDOWN"
+    c: Column | str, code: str = "ENGINE SHUT DOWN", replacement: str = "ENGINE SHUTDOWN", trimmed: bool = False
 ) -> Column:
     """Trimmed value with one literal recoded; null or empty becomes UNKNOWN."""
-    t = fill_unknown(c)
-    return F.when(t == F.lit(code), F.lit(replacement)).otherwise(t)
+    t = _trimmed(c, trimmed)
+    return (
+        F.when(t == F.lit(code), F.lit(replacement))
+        .when(t.isNull() | (t == F.lit("")), F.lit(UNKNOWN))
+        .otherwise(t)
+    )
 
 
-def yes_no_unknown(c: Column | str) -> Column:
+def yes_no_unknown(c: Column | str, trimmed: bool = False) -> Column:
     """Y, N or UNKNOWN from the many spellings of a yes/no flag; case and padding do not matter."""
-    u = F.upper(trim_ws(c))
+    u = F.upper(_trimmed(c, trimmed))
     return (
         F.when(u.isin(YES_SPELLINGS), F.lit("Y"))
         .when(u.isin(NO_SPELLINGS), F.lit("N"))

@@ -65,17 +65,20 @@ def pending_batches(log: DataFrame, statuses: list[str] | None = None) -> DataFr
 
 
 def status_events(
-    log: DataFrame, batches: DataFrame, status: str, event_time: dt.datetime | F.Column
+    log: DataFrame, batches: DataFrame, status: str | None, event_time: dt.datetime | F.Column
 ) -> DataFrame:
     """New log events setting `status` on the given batches (a DataFrame with batch_id).
 
+    With `status` None each batch row carries its own process_status.
+
     Event ids continue after the largest id in the log (the one value brought
     to the driver), in batch order; the lineage columns come from each batch's
     existing events.
     """
     base = log.agg(F.max("event_id")).first()[0] or 0
     lineage = current_status(log).select("batch_id", "source_file_name", "ingestion_timestamp")
-    targets = batches.select("batch_id").distinct().join(lineage, "batch_id", "inner")
+    wanted = batches.select("batch_id", F.col("process_status") if status is None else F.lit(status).alias("process_status"))
+    targets = wanted.distinct().join(lineage, "batch_id", "inner")
     w = Window.orderBy("batch_id")
     t = event_time if isinstance(event_time, F.Column) else F.lit(event_time)
     return targets.select(
@@ -83,7 +86,7 @@ def status_events(
         "batch_id",
         "source_file_name",
         "ingestion_timestamp",
-        F.lit(status).alias("process_status"),
+        "process_status",
         t.cast("timestamp").alias("event_time"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strikemart import model
-from strikemart.functions.text import CLEANERS
+from strikemart.functions.text import CLEANERS, trim_ws
 
 
 def rename_columns(raw: DataFrame) -> DataFrame:
@@ -27,17 +27,31 @@ def batch_filter(df: DataFrame, batch_id: str | Column) -> DataFrame:
     return df.where(F.col("batch_id") == (batch_id if isinstance(batch_id, Column) else F.lit(batch_id)))
 
 
-def staged_column(staged_name: str) -> Column:
-    """The cleaned value of one staging column, read from its raw column."""
-    raw_name = {v: k for k, v in model.STAGING_RENAMES.items()}.get(staged_name, staged_name)
-    rule = model.STAGING_RULES.get(staged_name)
-    c = F.col(raw_name)
-    return (CLEANERS[rule](c) if rule else c).alias(staged_name)
+def _raw_name(staged_name: str) -> str:
+    return {v: k for k, v in model.STAGING_RENAMES.items()}.get(staged_name, staged_name)
 
 
 def clean_columns(raw: DataFrame, staged_names: Iterable[str]) -> DataFrame:
-    """Only the listed staging columns of every raw row, cleaned."""
-    return raw.select([staged_column(n) for n in staged_names])
+    """Only the listed staging columns of every raw row, cleaned.
+
+    Two projections: the first trims each cleaned text value once, the second
+    applies the column's rule to the trimmed value. Catalyst keeps them apart
+    (it does not inline an expensive expression that is used more than once),
+    so no value is trimmed twice however the rule branches.
+    """
+    names = list(staged_names)
+    trimmed = raw.select(
+        *[
+            (trim_ws(_raw_name(n)) if n in model.STAGING_RULES else F.col(_raw_name(n))).alias(n)
+            for n in names
+        ]
+    )
+    return trimmed.select(
+        *[
+            (CLEANERS[model.STAGING_RULES[n]](F.col(n), trimmed=True) if n in model.STAGING_RULES else F.col(n)).alias(n)
+            for n in names
+        ]
+    )
 
 
 def stage_incidents(raw: DataFrame, batch_id: str | Column | None = None) -> DataFrame:

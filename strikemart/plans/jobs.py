@@ -18,7 +18,10 @@ from strikemart import model
 from strikemart.functions.keys import surrogate_key
 from strikemart.operators import batches, dimensions, facts, incremental, profiling, quality, reports
 from strikemart.operators.staging import clean_columns, stage_incidents
+from strikemart.plans import backlog, refresh
 from strikemart.plans import mart as marts
+from strikemart.plans import requests as report_queue
+from strikemart.sources import landing
 from strikemart.sources import storage, tables
 from strikemart.session import new_work_dir
 
@@ -488,3 +491,44 @@ def airport_options(spark: SparkSession, folder: str) -> DataFrame:
 def default_dashboard_top_species(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's opening view: the ten species struck most from 2015-01-01 to 2015-09-30."""
     return top_species(spark, folder, "2015-01-01", "2015-09-30", None, 10)
+
+
+def report_request_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every queued dashboard request answered in one job from the accumulated mart."""
+    return report_queue.answer_requests(_history(spark, folder), tables.report_requests(spark, folder))
+
+
+# -- landing and scheduled runs ----------------------------------------------------------------
+
+
+def latest_file_scan(spark: SparkSession, folder: str, landing_folder: str = refresh.LANDING_FOLDER) -> DataFrame:
+    """The newest CSV file directly in the landing folder (fails when there is none)."""
+    return landing.latest_file_scan(tables.landed_files(spark, folder), landing_folder)
+
+
+def scheduled_refresh_run(
+    spark: SparkSession, folder: str, run_time: dt.datetime | None = None, work_folder: str | None = None
+) -> DataFrame:
+    """Ingest the newest landed file as a new batch, then rebuild the mart from it; returns its facts."""
+    work_folder = work_folder or new_work_dir(spark, "refresh")
+    return refresh.scheduled_refresh_run(spark, folder, work_folder, run_time)
+
+
+def incremental_backlog_load(
+    spark: SparkSession, folder: str, run_time: dt.datetime | None = None, work_folder: str | None = None
+) -> DataFrame:
+    """Load the pending batches into the mart accumulated from the batches already marked ANALYTIC.
+
+    The accumulated mart and a copy of the batch log are written under a
+    fresh work folder first; the backlog load then appends to them.
+    """
+    work_folder = work_folder or new_work_dir(spark, "backlog")
+    raw = _raw(spark, folder)
+    log = tables.batch_log(spark, folder)
+    log_path = f"{work_folder}/batch_log"
+    storage.append_rows(log, log_path)
+    done = batches.current_status(log).where(F.col("process_status") == model.ANALYTIC).select("batch_id")
+    loaded = marts.restrict_to_batches(raw, storage.materialize(done))
+    marts.write_mart(marts.full_history_mart(loaded), f"{work_folder}/mart")
+    t = run_time or (log.agg(F.max("event_time")).first()[0] + dt.timedelta(minutes=1)).replace(microsecond=0)
+    return backlog.load_backlog(raw, f"{work_folder}/mart", log_path, t)

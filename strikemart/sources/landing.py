@@ -111,21 +111,36 @@ def parse_csv_lines(
     body = lines.where(F.col("line_no") > 1).select("line_no", _strip_cr(F.col("line")).alias("line"))
     body = body.where(F.col("line") != "")
     n_fields = F.size(F.regexp_extract_all(F.col("line"), F.lit(_FIELD_PATTERN), 1))
+    # The parsed struct comes out of a one-row generator, so later checks refer to it
+    # as a column instead of repeating the parser call in every predicate.
     parsed = body.select(
         "line_no",
-        (n_fields == len(headers)).alias("_fields_ok"),
-        F.from_csv(F.col("line"), text_schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_f"),
+        F.inline(
+            F.array(
+                F.struct(
+                    (n_fields == len(headers)).alias("_fields_ok"),
+                    F.from_csv(F.col("line"), text_schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_f"),
+                )
+            )
+        ),
+    )
+    texts = parsed.select(
+        "line_no", "_fields_ok", *[F.col(f"_f.c{i}").alias(f"_t{i}") for i in range(len(headers))]
+    )
+    typed = texts.select(
+        "line_no",
+        "_fields_ok",
+        *[F.col(f"_t{i}") for i in range(len(headers))],
+        *[
+            (F.col(f"_t{i}") if isinstance(declared[h], T.StringType) else F.col(f"_t{i}").try_cast(declared[h])).alias(h)
+            for i, h in enumerate(headers)
+        ],
     )
-    typed = []
     castable = F.lit(True)
     for i, h in enumerate(headers):
-        text = F.col(f"_f.c{i}")
-        dtype = declared[h]
-        value = text if isinstance(dtype, T.StringType) else text.try_cast(dtype)
-        if not isinstance(dtype, T.StringType):
-            castable = castable & (text.isNull() | value.isNotNull())
-        typed.append(value.alias(h))
-    checked = parsed.select("line_no", (F.col("_fields_ok") & castable).alias("_ok"), *typed)
+        if not isinstance(declared[h], T.StringType):
+            castable = castable & (F.col(f"_t{i}").isNull() | F.col(h).isNotNull())
+    checked = typed.select("line_no", (F.col("_fields_ok") & castable).alias("_ok"), *headers)
     if mode == "FAILFAST":
         checked = checked.withColumn(
             "_ok",

@@ -76,6 +76,15 @@ def read_partitioned(spark: SparkSession, path: str, schema_columns: list[str],
     return spark.read.parquet(path).drop(derived).select(*schema_columns)
 
 
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table partitioned by batch_id, read with its declared schema.
+
+    The declared schema keeps the 14-digit batch ids as text (partition
+    discovery alone would read them back as integers).
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
 def batch_row_count(raw: DataFrame) -> DataFrame:
     """Raw rows per batch, repeated rows counted each time."""
     return raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
