@@ -78,4 +78,4 @@ def dim_date_append_new(staged_batch: DataFrame, existing_dates: DataFrame, sund
 
 def fact_append_new(candidates: DataFrame, existing_fact: DataFrame, key: str = "record_id") -> DataFrame:
     """Candidate facts whose record id the fact does not hold yet (later corrections are ignored)."""
-    return candidates.join(existing_fact.select(key), key, "left_anti")
+    return candidates.join(existing_fact.select(key), key, "left_anti").select(*candidates.columns)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strikemart import model
 from strikemart.operators import dimensions, facts, quality
@@ -46,7 +47,7 @@ def restrict_to_batches(rows: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """
     n = batch_ids.count()
     ids = F.broadcast(batch_ids) if n <= BROADCAST_BATCH_LIMIT else batch_ids
-    return rows.join(ids, "batch_id", "left_semi")
+    return rows.join(ids, "batch_id", "left_semi").select(*rows.columns)
 
 
 def passing_staged_rows(raw: DataFrame) -> DataFrame:
@@ -84,6 +85,11 @@ FACT_PARTITION_COLUMN = "incident_year"
 FACT_CLUSTER_KEYS = ["airport_id", "operator_id", "species_id"]
 
 
+def fact_storage_schema(fact_schema: T.StructType) -> T.StructType:
+    """The stored fact's schema: the fact columns plus the derived year partition column."""
+    return T.StructType(fact_schema.fields + [T.StructField(FACT_PARTITION_COLUMN, T.IntegerType(), True)])
+
+
 def write_fact(fact: DataFrame, path: str, num_partitions: int | None = None) -> DataFrame:
     """Store the fact partitioned by incident year and clustered by airport, operator and species keys.
 
@@ -104,15 +110,42 @@ def write_fact(fact: DataFrame, path: str, num_partitions: int | None = None) ->
     return read_fact(fact.sparkSession, path)
 
 
+FACT_SCHEMA = T.StructType(
+    [T.StructField("incident_date", T.DateType(), True)]
+    + [T.StructField(k, T.LongType(), True) for k in model.FACT_KEY_COLUMNS]
+    + [T.StructField(n, t, True) for n, t in model.RAW_REPORT_COLUMNS if n in model.FACT_MEASURE_COLUMNS]
+    + [T.StructField(n, T.LongType(), True) for n in model.FLAG_COLUMNS]
+    + [T.StructField("batch_id", T.StringType(), True)]
+)
+
+
+_RAW_TYPES = {model.STAGING_RENAMES.get(n, n): t for n, t in model.RAW_REPORT_COLUMNS}
+DATE_DIMENSION_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("full_date", T.DateType())]
+    + [T.StructField(n, T.LongType()) for n in ("year", "month", "day", "day_of_week")]
+    + [T.StructField("month_name", T.StringType()), T.StructField("quarter", T.LongType()),
+       T.StructField("is_weekend", T.BooleanType())]
+)
+
+
+def dimension_schema(name: str) -> T.StructType:
+    """Stored schema of a dimension table: id, then its attributes with their staged types."""
+    if name == "dim_date":
+        return DATE_DIMENSION_SCHEMA
+    attrs = model.DIMENSION_BY_NAME[name].attributes
+    return T.StructType([T.StructField("id", T.LongType())] + [T.StructField(a, _RAW_TYPES[a]) for a in attrs])
+
+
 def read_fact(spark: SparkSession, path: str, keep_partition_column: bool = False) -> DataFrame:
     """The stored fact (49 columns).
 
     With `keep_partition_column` the derived incident_year column stays, so
     report date filters can also bound it and prune year partitions.
     """
+    schema = fact_storage_schema(FACT_SCHEMA)
     if keep_partition_column:
-        return spark.read.parquet(path).select(*model.FACT_COLUMNS, FACT_PARTITION_COLUMN)
-    return storage.read_partitioned(spark, path, model.FACT_COLUMNS, FACT_PARTITION_COLUMN)
+        return spark.read.schema(schema).parquet(path)
+    return storage.read_partitioned(spark, path, schema, FACT_PARTITION_COLUMN)
 
 
 def write_mart(mart: Mart, folder: str) -> Mart:
@@ -126,5 +159,5 @@ def write_mart(mart: Mart, folder: str) -> Mart:
 def read_mart(spark: SparkSession, folder: str) -> Mart:
     """A stored mart."""
     folder = folder.rstrip("/")
-    dims = {name: spark.read.parquet(f"{folder}/{name}") for name in model.ALL_DIMENSION_NAMES}
+    dims = {name: spark.read.schema(dimension_schema(name)).parquet(f"{folder}/{name}") for name in model.ALL_DIMENSION_NAMES}
     return Mart(fact=read_fact(spark, f"{folder}/fact_wildlife_strike", keep_partition_column=True), dims=dims)

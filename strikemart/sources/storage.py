@@ -26,7 +26,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     rows = materialize(df)
     rows.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -71,9 +71,12 @@ def partitioned_clustered_write(
     keyed.sortWithinPartitions(*order).write.mode("overwrite").partitionBy(partition_column).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema_columns: list[str], derived: str) -> DataFrame:
-    """A partitioned table read back without its derived partition column."""
-    return spark.read.parquet(path).drop(derived).select(*schema_columns)
+def read_partitioned(spark: SparkSession, path: str, schema, derived: str) -> DataFrame:
+    """A partitioned table read back with its declared schema, without its derived partition column.
+
+    `schema` includes the partition column, so an empty table reads back too.
+    """
+    return spark.read.schema(schema).parquet(path).drop(derived)
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
