@@ -52,13 +52,55 @@ def build_date_dimension(staged: DataFrame, sunday: int = 1) -> DataFrame:
 
 
 def build_all_dimensions(staged: DataFrame) -> dict[str, DataFrame]:
-    """All eleven dimensions of the same staged rows, keyed by table name."""
+    """All eleven dimensions of the same staged rows, keyed by table name (eleven lazy queries)."""
     dims = {"dim_date": build_date_dimension(staged)}
     for spec in model.DIMENSIONS:
         dims[spec.name] = build_dimension(staged, spec)
     return dims
 
 
+def _grouping_id(columns: list[str], grouped: set[str]) -> int:
+    """Spark's grouping_id of a grouping set: one bit per column, set when the column is not grouped."""
+    n = len(columns)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in grouped)
+
+
+def all_dimension_members(staged: DataFrame) -> DataFrame:
+    """The members of all eleven dimensions in one aggregation (grouping sets).
+
+    One scan of the attribute columns; every row feeds each grouping set, and
+    partial aggregation on every task collapses the rows to distinct members
+    before the (small) shuffle. The `_set` column tells the dimensions apart.
+    """
+    specs = [model.DATE_DIMENSION] + model.DIMENSIONS
+    columns: list[str] = []
+    for spec in specs:
+        columns += [a for a in spec.attributes if a not in columns]
+    rows = staged.select(
+        *[c for c in columns if c != "full_date"], safe_date(*model.DATE_PARTS).alias("full_date")
+    )
+    sets = [list(spec.attributes) for spec in specs]
+    return rows.groupingSets(sets, *columns).agg(F.grouping_id().alias("_set"))
+
+
+def split_dimension_members(members: DataFrame) -> dict[str, DataFrame]:
+    """The eleven dimensions, with keys and calendar attributes, from `all_dimension_members` rows."""
+    specs = [model.DATE_DIMENSION] + model.DIMENSIONS
+    columns = [c for c in members.columns if c != "_set"]
+    dims = {}
+    for spec in specs:
+        attrs = list(spec.attributes)
+        rows = members.where(
+            (F.col("_set") == F.lit(_grouping_id(columns, set(attrs)))) & F.col(attrs[0]).isNotNull()
+        )
+        if spec.name == "dim_date":
+            fd = F.col("full_date")
+            dims[spec.name] = rows.select(surrogate_key(fd).alias("id"), fd, *date_attributes(fd))
+        else:
+            dims[spec.name] = rows.select(surrogate_key(*attrs).alias("id"), *attrs)
+    return dims
+
+
 def unknown_member(dim: DataFrame, spec: model.DimensionSpec, placeholder: str = UNKNOWN) -> DataFrame:
     """The dimension plus one all-placeholder member when it has none; never two.
 

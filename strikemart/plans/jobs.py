@@ -244,8 +244,7 @@ def full_history_mart_fact(spark: SparkSession, folder: str) -> DataFrame:
 def full_history_mart(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Build and store the accumulated mart (eleven dimensions, then the fact); returns the stored fact."""
     out_folder = out_folder or new_work_dir(spark, "history-mart")
-    stored = marts.write_mart(marts.full_history_mart(_raw(spark, folder)), out_folder)
-    return stored.fact
+    return marts.store_full_history_mart(_raw(spark, folder), out_folder).fact
 
 
 def build_mart_from_latest_batch(
@@ -256,10 +255,9 @@ def build_mart_from_latest_batch(
     A failing rule raises before anything is written. Returns the stored fact.
     """
     raw = _raw(spark, folder)
-    batch = _batch_or_latest(raw, batch_id)
-    mart, _ = marts.latest_batch_mart(raw, batch)
+    staged = marts.gated_batch(raw, _batch_or_latest(raw, batch_id))
     out_folder = out_folder or new_work_dir(spark, "batch-mart")
-    return marts.write_mart(mart, out_folder).fact
+    return marts.store_batch_mart(staged, out_folder).fact
 
 
 def table_materialize(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
@@ -529,6 +527,6 @@ def incremental_backlog_load(
     storage.append_rows(log, log_path)
     done = batches.current_status(log).where(F.col("process_status") == model.ANALYTIC).select("batch_id")
     loaded = marts.restrict_to_batches(raw, storage.materialize(done))
-    marts.write_mart(marts.full_history_mart(loaded), f"{work_folder}/mart")
+    marts.store_full_history_mart(loaded, f"{work_folder}/mart")
     t = run_time or (log.agg(F.max("event_time")).first()[0] + dt.timedelta(minutes=1)).replace(microsecond=0)
     return backlog.load_backlog(raw, f"{work_folder}/mart", log_path, t)

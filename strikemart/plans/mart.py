@@ -72,11 +72,11 @@ def batch_mart(staged_batch: DataFrame) -> Mart:
     return Mart(fact=facts.fact_build(staged_batch), dims=dimensions.build_all_dimensions(staged_batch))
 
 
-def latest_batch_mart(raw: DataFrame, batch_id: str) -> tuple[Mart, list]:
-    """Stage one batch, enforce the forty rules (raising on failure) and return its mart and rule rows."""
+def gated_batch(raw: DataFrame, batch_id: str) -> DataFrame:
+    """One batch's staged rows after enforcing the forty rules (raises QualityGateError on failure)."""
     staged = stage_incidents(raw, batch_id)
-    rules = quality.enforce_gate(staged)
-    return batch_mart(staged), rules
+    quality.enforce_gate(staged)
+    return staged
 
 
 # -- stored marts ------------------------------------------------------------------------
@@ -156,6 +156,35 @@ def write_mart(mart: Mart, folder: str) -> Mart:
     return Mart(fact=stored_fact, dims=stored_dims)
 
 
+def write_dimensions_and_fact(staged_rows: DataFrame, fact: DataFrame, folder: str) -> Mart:
+    """Store a mart in three passes over the staged rows' source.
+
+    All dimension members come from one grouping-sets aggregation, which is
+    checkpointed (it is small: one row per member); each dimension table is
+    then written from that checkpoint, so a failure while building any
+    member leaves every stored table untouched. The fact follows.
+    """
+    folder = folder.rstrip("/")
+    members = storage.materialize(dimensions.all_dimension_members(staged_rows))
+    stored_dims = {}
+    for name, df in dimensions.split_dimension_members(members).items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        stored_dims[name] = df.sparkSession.read.schema(dimension_schema(name)).parquet(f"{folder}/{name}")
+    stored_fact = write_fact(fact, f"{folder}/fact_wildlife_strike")
+    return Mart(fact=stored_fact, dims=stored_dims)
+
+
+def store_full_history_mart(raw: DataFrame, folder: str) -> Mart:
+    """Build and store the accumulated mart: gate pass, one pass for all dimensions, one for the fact."""
+    staged_ok = passing_staged_rows(raw)
+    return write_dimensions_and_fact(staged_ok, history_fact(staged_ok), folder)
+
+
+def store_batch_mart(staged_batch: DataFrame, folder: str) -> Mart:
+    """Store the mart of one gated batch (dimensions and fact replaced)."""
+    return write_dimensions_and_fact(staged_batch, facts.fact_build(staged_batch), folder)
+
+
 def read_mart(spark: SparkSession, folder: str) -> Mart:
     """A stored mart."""
     folder = folder.rstrip("/")

@@ -83,5 +83,4 @@ def scheduled_refresh_run(
         spark, listing, tables.landed_lines(spark, folder), t, raw_folder, landing_folder
     )
     raw = read_raw_with_appends(spark, [tables.table_path(folder, tables.RAW_TABLE)], raw_folder)
-    mart, _ = marts.latest_batch_mart(raw, batch_id)
-    return marts.write_mart(mart, f"{work_folder}/mart").fact
+    return marts.store_batch_mart(marts.gated_batch(raw, batch_id), f"{work_folder}/mart").fact
