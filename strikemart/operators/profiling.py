@@ -174,24 +174,29 @@ def cardinality_profile(df: DataFrame, below: int = LISTED_VALUES_BELOW) -> Data
 def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: an estimate of the number of distinct non-null values.
 
-    One pass estimates every column with HyperLogLog++ (relative standard
-    deviation `rsd`); columns estimated below a small bound are then counted
-    exactly from their (few) distinct values, so low-cardinality columns are
-    exact and the rest are within a few percent.
+    Rows are unpivoted to (column_name, value as text) and each column's
+    values feed one HyperLogLog++ sketch (relative standard deviation
+    `rsd`); partial aggregation keeps one small sketch per column and task.
+    Text rendering is one-to-one within a column, so distinct texts are
+    distinct stored values. Columns estimated below a small bound are then
+    counted exactly from their few distinct values, so low-cardinality
+    columns are exact and the rest are within a few percent.
     """
     fields = df.schema.fields
-    est_row = df.agg(*[F.approx_count_distinct(F.col(f.name), rsd).alias(f"_a{i}") for i, f in enumerate(fields)])
-    estimates = _unpivot_counts(est_row, [f.name for f in fields], "_a", "approx").select(
-        "position", "column_name", "approx"
-    )
-    est = estimates.collect()
-    low = [fields[r["position"] - 1] for r in est if r["approx"] < EXACT_RECOUNT_BELOW]
+    pairs = _unpivot_text(df, fields).where(F.col("value").isNotNull())
+    est = {
+        r["column_name"]: r["approx"]
+        for r in pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx")).collect()
+    }
+    low = [f for f in fields if est.get(f.name, 0) < EXACT_RECOUNT_BELOW]
     exact = {}
     if low:
-        pairs = _unpivot_text(df.select(*[f.name for f in low]), low).where(F.col("value").isNotNull())
-        for r in pairs.groupBy("column_name").agg(F.count_distinct("value").alias("n")).collect():
+        low_pairs = _unpivot_text(df.select(*[f.name for f in low]), low).where(F.col("value").isNotNull())
+        for r in low_pairs.groupBy("column_name").agg(F.count_distinct("value").alias("n")).collect():
             exact[r["column_name"]] = r["n"]
-    rows = [(r["position"], r["column_name"], float(exact.get(r["column_name"], r["approx"]))) for r in est]
+    rows = [
+        (i + 1, f.name, float(exact.get(f.name, est.get(f.name, 0)))) for i, f in enumerate(fields)
+    ]
     return df.sparkSession.createDataFrame(
         rows, "position long, column_name string, approx_distinct double"
     ).orderBy("position").drop("position")
