@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from strikemart import model
 from strikemart.functions.keys import date_parts_complete, required_date, safe_date, surrogate_key
+from strikemart.sources import storage
 
 
 def dimension_key(spec: model.DimensionSpec) -> Column:
@@ -80,7 +81,9 @@ def date_key_lookup(staged: DataFrame, dim_date: DataFrame) -> DataFrame:
     rows = staged.where(date_parts_complete(*model.DATE_PARTS)).select(
         "record_id", required_date(*model.DATE_PARTS).alias("incident_date")
     )
-    d = dim_date.select(F.col("id").alias("date_id"), F.col("full_date").alias("incident_date"))
+    d = storage.broadcast_if_small(
+        dim_date.select(F.col("id").alias("date_id"), F.col("full_date").alias("incident_date"))
+    )
     return rows.join(d, "incident_date", "inner").select("record_id", "incident_date", "date_id")
 
 
@@ -95,11 +98,13 @@ def key_lookup(
     """Attach a dimension key by an inner equi-join on every attribute.
 
     With `null_safe`, null matches null (and nothing else) in every attribute.
-    The planner picks the join strategy from the dimension's size (adaptive
-    execution broadcasts it at run time when it is small).
+    The dimension is materialised and broadcast when its row count is within
+    the broadcast limit; a larger one is joined with a shuffle.
     """
     keep = keep if keep is not None else rows.columns
-    d = dim.select(F.col("id").alias(key_name), *[F.col(a).alias(f"_d_{a}") for a in attributes])
+    d = storage.broadcast_if_small(
+        dim.select(F.col("id").alias(key_name), *[F.col(a).alias(f"_d_{a}") for a in attributes])
+    )
     if null_safe:
         cond = [rows[a].eqNullSafe(d[f"_d_{a}"]) for a in attributes]
     else:

@@ -19,6 +19,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Row limit under which a materialised lookup side is broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The rows, materialised and marked for broadcast only when counted to be at most `max_rows`.
+
+    Larger inputs are returned unmarked, so the join that uses them falls
+    back to a shuffled join instead of shipping an unbounded table to every
+    executor.
+    """
+    rows = materialize(df)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with the rows of `df`; on a build failure the old table stays.
 
