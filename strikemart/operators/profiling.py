@@ -20,8 +20,10 @@ EXACT_RECOUNT_BELOW = 1000
 
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """A value as text: integers in decimal, doubles in Spark's shortest form ('300.0'),
-    timestamps as 'yyyy-MM-dd HH:mm:ss.SSSSSS' in the session time zone (UTC), text unchanged."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    timestamps as 'yyyy-MM-dd HH:mm:ss.SSSSSS' in UTC whatever the session time zone, text unchanged."""
+    if isinstance(dtype, T.TimestampType):
+        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    if isinstance(dtype, T.TimestampNTZType):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
     if isinstance(dtype, T.StringType):
         return c
