@@ -133,3 +133,22 @@ def null_safe_key_lookup(staged: DataFrame, dim_aircraft: DataFrame) -> DataFram
     return key_lookup(
         staged.select("record_id", *attrs), dim_aircraft, attrs, "aircraft_id", null_safe=True, keep=["record_id"]
     )
+
+
+# -- star joins -------------------------------------------------------------------------
+
+
+def attach_members(
+    fact: DataFrame, dim: DataFrame, key_column: str, attributes: list[str], how: str = "inner"
+) -> DataFrame:
+    """Facts with attributes of their member in one dimension, joined on fact key = member id.
+
+    `inner` keeps only facts whose member exists (required attributes);
+    `left` keeps every fact and leaves a missing member's attributes null.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("a star join is inner or left")
+    members = dim.select(F.col("id").alias(f"_{key_column}_member"), *attributes)
+    return fact.join(members, fact[key_column] == members[f"_{key_column}_member"], how).drop(
+        f"_{key_column}_member"
+    )

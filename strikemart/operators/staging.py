@@ -70,3 +70,10 @@ def require_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     for c in columns:
         cond = cond & F.col(c).isNotNull()
     return df.where(cond)
+
+
+def publish_staged_view(raw: DataFrame, view_name: str, batch_id: str | None = None) -> DataFrame:
+    """Publish the staged rows (of one batch, or all) as a temporary view for SQL users."""
+    staged = stage_incidents(raw, batch_id)
+    staged.createOrReplaceTempView(view_name)
+    return staged

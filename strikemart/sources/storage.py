@@ -44,6 +44,15 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def create_table_if_absent(spark: SparkSession, path: str, schema, partition_by: list[str] | None = None) -> DataFrame:
+    """An empty table with the declared schema, created only when nothing is stored at `path` yet."""
+    w = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to a table without touching existing ones."""
     w = df.write.mode("append")

@@ -159,3 +159,46 @@ def test_stream_ingest_reads_each_file_once(spark):
     stored = storage.read_batches(spark, targets.raw_folder, model.RAW_SCHEMA)
     assert stored.select("batch_id").distinct().count() == 1
     assert stored.count() == rows.count()
+
+
+def test_csv_export_and_declared_read_round_trip(spark):
+    raw = tables.raw_reports(spark, folder("sf0.001"))
+    # Keep values a CSV file can carry unchanged: empty text reads back as null.
+    report = raw.where(F.col("batch_id") == tables.greatest_batch_id(raw)).select(
+        *[n for n, _ in model.RAW_REPORT_COLUMNS]
+    )
+    out = fresh() + "/export"
+    named = report.select(*[F.col(n).alias(csv_files.header_of(n)) for n in report.columns])
+    csv_files.csv_export(named, out)
+    back = csv_files.csv_scan_declared(spark, out)
+
+    def cleaned(df):
+        return stage_incidents(df.withColumn("batch_id", F.lit("b"))).drop("batch_id")
+
+    assert sorted(map(tuple, cleaned(back).collect()), key=str) == sorted(map(tuple, cleaned(report).collect()), key=str)
+    inferred = csv_files.csv_scan_inferred(spark, out)
+    assert inferred.columns == report.columns
+    assert inferred.count() == report.count()
+
+
+def test_declared_read_rejects_swapped_headers(spark):
+    raw = tables.raw_reports(spark, folder("sf0.001")).limit(5).select(*[n for n, _ in model.RAW_REPORT_COLUMNS])
+    headers = [csv_files.header_of(n) for n in raw.columns]
+    i, j = headers.index("Speed"), headers.index("Distance")
+    headers[i], headers[j] = headers[j], headers[i]
+    out = fresh() + "/swapped"
+    csv_files.csv_export(raw.toDF(*headers), out)
+    with pytest.raises(Exception):
+        csv_files.csv_scan_declared(spark, out).collect()
+
+
+def test_raw_table_created_once_and_appended(spark):
+    path = fresh() + "/raw"
+    empty = storage.create_table_if_absent(spark, path, model.RAW_SCHEMA, ["batch_id"])
+    assert empty.count() == 0 and empty.schema == model.RAW_SCHEMA
+    rows = raw_rows(spark, [{"record_id": 1}, {"record_id": 1}])
+    storage.append_rows(rows, path, ["batch_id"])
+    storage.create_table_if_absent(spark, path, model.RAW_SCHEMA, ["batch_id"])
+    stored = storage.read_batches(spark, path, model.RAW_SCHEMA)
+    assert stored.count() == 2
+    assert stored.first()["batch_id"] == "20240101000000"
