@@ -106,8 +106,8 @@ def findings(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> D
         F.arrays_zip("starts", "ends"),
         lambda x: F.struct(x["starts"].alias("start"), order[F.col("rule")].alias("place"), x["ends"].alias("end"), F.col("rule").alias("kind")),
     )
-    by_blob = unclean.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("secrets")).withColumnRenamed("blob", "__blob")
-    return docs.join(by_blob, blob() == F.col("__blob"), "left").drop("__blob")
+    by_blob = unclean.groupBy(F.col("blob").alias("__blob")).agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("secrets"))
+    return docs.withColumn("__blob", blob()).join(by_blob, "__blob", "left").drop("__blob")
 
 
 def secret_report(docs: DataFrame, ledger: str | None = None) -> DataFrame:
