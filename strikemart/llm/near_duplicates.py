@@ -12,8 +12,8 @@ darts hardly depends on length.
 
 Coordinates are joined in bands. Documents that share a band are compared
 exactly on their weighted sets, first with the first document of the band, then
-those unlike it with the others there, so that a large group of copies costs one
-comparison per member. Links of at least `SIMILARITY` form the classes.
+those outside its class with the others there, so that a large group of copies
+costs one comparison per member. Links of at least `SIMILARITY` form the classes.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 6
 COORDINATES = BANDS * ROWS
+# Documents of one band that are compared at once with others inside a task, about.
+BLOCK_ROWS = 256
 
 _SEED = np.uint64(0xA0761D6478BD642F)
 # The first range of rank is [0, 2**_FIRST); each later one doubles the reach.
@@ -116,6 +119,56 @@ def _similar(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", (shared >= SIMILARITY * total).alias("similar"))
 
 
+def _blocks(rows: DataFrame, side: str) -> DataFrame:
+    """The documents of each band in arrays of about `BLOCK_ROWS`."""
+    sizes = rows.groupBy("band").agg(F.count("*").alias("n"))
+    dealt = rows.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_ROWS)))
+    return dealt.groupBy("band", "block").agg(F.collect_list(F.struct("node", "class", "cells")).alias(side)).drop("block")
+
+
+def _shared(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """How many cells each document of one block shares with each of another."""
+    rows, cells = zip(*((np.repeat(np.arange(len(x)), x.value_lengths().to_numpy()), x.flatten().to_numpy()) for x in (a, b)))
+    common = np.intersect1d(*cells)
+    out = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(common), 4096):
+        part = common[start : start + 4096]
+        sides = []
+        for x, row, cell in zip((a, b), rows, cells):
+            at = np.minimum(np.searchsorted(part, cell), len(part) - 1)
+            hit = part[at] == cell
+            held = np.zeros((len(x), len(part)), np.float32)
+            held[row[hit], at[hit]] = 1
+            sides.append(held)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _links_in_blocks(outside: DataFrame, others: DataFrame) -> DataFrame:
+    """Links (a, b) between documents of different classes that share a band.
+
+    Documents are compared block by block inside a task, so that only links,
+    never all pairs, become rows, and no task holds a whole band.
+    """
+
+    def run(batches):
+        for batch in batches:
+            links = set()
+            for left, right in zip(batch.column(0), batch.column(1)):
+                a, b = left.values, right.values
+                shared = _shared(a.field("cells"), b.field("cells"))
+                size_a, size_b = (x.field("cells").value_lengths().to_numpy() for x in (a, b))
+                near = shared >= SIMILARITY * (size_a[:, None] + size_b - shared)
+                near &= a.field("class").to_numpy()[:, None] != b.field("class").to_numpy()
+                i, j = np.nonzero(near)
+                x, y = a.field("node").to_numpy()[i], b.field("node").to_numpy()[j]
+                links.update(zip(np.minimum(x, y).tolist(), np.maximum(x, y).tolist()))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    met = _blocks(outside, "left").join(_blocks(others, "right"), "band").select("left", "right")
+    return met.mapInArrow(run, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, class_id (smallest doc_id of its class) and links.
 
@@ -131,7 +184,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = nodes.where("node is not null").select("node", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(banded.join(heads, "band"), "bands")
-    in_bands = members.select("node").distinct()
+    # The nodes that share a band grow with the corpus, so they are never broadcast.
+    in_bands = members.select("node").distinct().hint("merge")
     cells = stored(
         sketches.join(in_bands, sketches["doc_id"] == in_bands["node"], "left_semi").select(F.col("doc_id").alias("node"), "cells"),
         "cells",
@@ -142,25 +196,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = compared.where("similar").select("a", "b")
     classes = components(links)
 
-    # Members of a band outside the class of its head: compare them with the members of other classes.
-    named = lambda of: classes.select(F.col("node").alias(of), F.col("component").alias(f"class_{of}"))
     apart = (
         compared.where("not similar")
-        .join(named("a"), "a", "left")
-        .join(named("b"), "b", "left")
-        .where("coalesce(class_a, a) != coalesce(class_b, b)")
-        .select(F.col("a").alias("head"), F.col("b").alias("node"), F.expr("coalesce(class_b, b)").alias("class_b"))
-    )
-    outside = members.join(apart, ["head", "node"]).select("band", F.col("node").alias("b"), "class_b")
-    others = members.where("node != head").join(outside.select("band").distinct(), "band", "left_semi").select("band", F.col("node").alias("a"))
-    more = (
-        others.join(named("a"), "a", "left")
-        .join(outside, "band")
-        .where("a != b and coalesce(class_a, a) != class_b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        .join(classes.select(F.col("node").alias("a"), F.col("component").alias("of_head")), "a", "left")
+        .join(classes.select(F.col("node").alias("b"), F.col("component").alias("of_node")), "b", "left")
+        .where("coalesce(of_head, a) != coalesce(of_node, b)")
+        .select(F.col("a").alias("head"), F.col("b").alias("node"))
     )
-    found = stored(_similar(more, cells).where("similar").select("a", "b"), "more-links")
+    # Members of a band outside the class of its head, with all members of the same band but the head.
+    outside = members.join(apart, ["head", "node"]).select("band", "node")
+    others = members.where("node != head").join(outside.select("band").distinct(), "band", "left_semi").select("band", "node")
+    named = cells.join(classes, "node", "left").select("node", F.coalesce("component", "node").alias("class"), "cells")
+    found = stored(_links_in_blocks(outside.join(named, "node"), others.join(named, "node")), "more-links")
     if not found.isEmpty():
         links = links.union(found).distinct()
         classes = components(links)
