@@ -15,9 +15,12 @@ are clean. A document is judged by its worst words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from heapq import nlargest
+from sys import intern
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,6 +37,8 @@ DECAY = 0.5
 WORST = 3
 ROUNDS = 4
 REMEMBERED_WORDS = 500_000
+# Words whose subsequences are held in memory together.
+WORDS_AT_ONCE = 10_000
 
 _SYMBOLS = 64
 _STEPS = [(j, k, DECAY ** (k - 2)) for k in range(2, SPAN) for j in range(1, k)]
@@ -87,10 +92,12 @@ class Machine:
 
     def words(self, words: list[str]) -> np.ndarray:
         """The score of each word; the higher, the more like an insult."""
-        if not words:
-            return np.zeros(0)
-        word, part, value = subsequences(words)
-        return np.bincount(word, self.weights[part] * value, len(words))
+        out = np.zeros(len(words))
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            some = words[start : start + WORDS_AT_ONCE]
+            word, part, value = subsequences(some)
+            out[start : start + len(some)] = np.bincount(word, self.weights[part] * value, len(some))
+        return out
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """The scores of the `WORST` worst different words of each text, highest first, missing ones as -1."""
@@ -141,12 +148,11 @@ def fit(texts: list[str], toxic: np.ndarray) -> Machine:
     nothing = Machine(np.zeros(_SYMBOLS**3, np.float32), np.array([-5.0, *[0.0] * WORST]))
     if not 0 < toxic.sum() < len(toxic):
         return nothing
-    bags = [set(t.lower().split()) for t in texts]  # a word counts once per document
     in_toxic, in_clean = Counter(), Counter()
-    for bag, bad in zip(bags, toxic):
-        (in_toxic if bad else in_clean).update(bag)
+    for text, bad in zip(texts, toxic):  # a word counts once per document
+        (in_toxic if bad else in_clean).update(set(map(intern, text.lower().split())))
     share = toxic.sum() / (len(toxic) - toxic.sum())
-    suspicion = {w: np.log((n + 0.1) / (share * in_clean[w] + 0.5)) - 2 / np.sqrt(n) for w, n in in_toxic.items()}
+    suspicion = {w: math.log((n + 0.1) / (share * in_clean[w] + 0.5)) - 2 / math.sqrt(n) for w, n in in_toxic.items()}
     ranked = sorted(suspicion, key=lambda w: (-suspicion[w], w))
     clean = sorted(in_clean, key=lambda w: (-in_clean[w], w))
     marks = [*ranked[: LANDMARKS * 2 // 3], *[w for w in clean if in_toxic[w] < share * in_clean[w] * 3][: LANDMARKS // 3]]
@@ -161,17 +167,17 @@ def fit(texts: list[str], toxic: np.ndarray) -> Machine:
 
     def mapped(words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), project.shape[1]))
-        for start in range(0, len(words), 2000):
-            word, part, value = subsequences(words[start : start + 2000])
+        for start in range(0, len(words), 500):
+            word, part, value = subsequences(words[start : start + 500])
             at = np.searchsorted(parts, part)
             at[parts[np.minimum(at, len(parts) - 1)] != part] = len(parts)
             first = np.flatnonzero(np.diff(word, prepend=-1))
-            out[start : start + 2000] = np.add.reduceat(table[at] * value[:, None].astype(np.float32), first) @ project
+            out[start : start + 500] = np.add.reduceat(table[at] * value[:, None].astype(np.float32), first) @ project
         return out
 
     judged, machine = suspicion, nothing
     often = [w for w in clean if suspicion.get(w, 0) <= 1][:20_000]
-    sentences = [[s.lower().split() for s in _SENTENCE.split(t)] for t, bad in zip(texts, toxic) if bad]
+    sentences = [[[*map(intern, s.lower().split())] for s in _SENTENCE.split(t)] for t, bad in zip(texts, toxic) if bad]
     hard: set[str] = set()
     for bar in (1.0, *[0.0] * (ROUNDS - 1)):
         positive = Counter()
@@ -194,10 +200,11 @@ def fit(texts: list[str], toxic: np.ndarray) -> Machine:
         machine = Machine(weights, np.zeros(1 + WORST))
         every = sorted({*in_toxic, *in_clean})
         scores = machine.words(every)
-        judged = {w: s + 0.2 * np.tanh(suspicion.get(w, -1.0)) for w, s in zip(every, scores.tolist())}
-        clean_scores = sorted(((s, w) for w, s in zip(every, scores.tolist()) if in_clean[w]), reverse=True)
-        hard |= {w for _, w in clean_scores[:3000]}
-    machine.judge = _logistic(machine.worst(texts), toxic.astype(float))
+        judged = {w: s + 0.2 * math.tanh(suspicion[w]) for w, s in zip(every, scores.tolist()) if w in suspicion}
+        hard |= {w for _, w in nlargest(3000, ((s, w) for w, s in zip(every, scores.tolist()) if w in in_clean))}
+    worst = [machine.worst(texts[start : start + 256]) for start in range(0, len(texts), 256)]
+    machine.judge = _logistic(np.concatenate(worst), toxic.astype(float))
+    machine._known.clear()
     return machine
 
 
