@@ -23,7 +23,7 @@ from strikemart.llm.texts import map_texts
 
 # Distinct text parts remembered per Python worker (about 200 bytes each). The
 # first ones stay, which holds the frequent ones; later ones are encoded anew.
-REMEMBERED_PARTS = 600_000
+REMEMBERED_PARTS = 800_000
 
 
 def byte_characters() -> list[str]:
@@ -62,35 +62,50 @@ class ByteBpe:
 
         self._tokenizer = Tokenizer.from_file(path) if path.endswith(".json") else _from_ranks(path)
         self._tokenizer.encode_special_tokens = True
-        self._parts: dict[str, bytes | None] = {}
+        self._parts = {}
         value = {c: b for b, c in enumerate(byte_characters())}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self.token_bytes: list[bytes] = [b""] * (max(vocabulary.values(), default=-1) + 1)
         for token, i in vocabulary.items():
             known = all(c in value for c in token)
             self.token_bytes[i] = bytes(value[c] for c in token) if known else token.encode()
+        self._spaced = np.array([t[:1] == b" " for t in self.token_bytes])
+        self._marks = lru_cache(maxsize=1000)(lambda marks: self._encode([marks])[0])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words, each after a space, in one piece of text; ids that begin with a space mark their starts."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        starts = (np.flatnonzero(self._spaced[ids]) * 4).tolist()
+        data = ids.tobytes()
+        self._parts.update(zip(words, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every whole text, as unsigned 32-bit numbers."""
-        split = [t.split(" ") for t in texts]
-        new = set().union(*split).difference(self._parts)
-        plain = [p for p in new if p and not p[0].isspace()]
         parts = self._parts
-        parts.update(dict.fromkeys(new))  # runs of white space stay None: their texts are encoded in one piece
-        parts.update(zip(plain, self._encode([" " + p for p in plain])))
+        split = [t.split(" ") for t in texts]
+        new = set().union(*split).difference(parts)
+        parts.update(dict.fromkeys(new))
+        plain = {p: p.rstrip(".,") for p in new if p and not p[0].isspace()}
+        ended = {p: core for p, core in plain.items() if core != p and core and core[-1].isalnum()}
+        cores = set(ended.values()).difference(parts)
+        words = [*cores, *plain.keys() - ended.keys()]
+        if words:
+            self._learn(words)
+        for p, core in ended.items():
+            parts[p] = parts[core] + self._marks(p[len(core) :])
         out = []
         for text, pieces, first in zip(texts, split, self._encode([p[0] for p in split])):
             try:
-                ids = first + b"".join([parts[p] for p in pieces[1:]])
+                ids = first + b"".join(map(parts.__getitem__, pieces[1:]))
             except TypeError:
                 ids = self._encode([text])[0]
             out.append(np.frombuffer(ids, np.uint32))
         if len(parts) > REMEMBERED_PARTS:
-            for p in new:
+            for p in new | cores:
                 del parts[p]
         return out
 

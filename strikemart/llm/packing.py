@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.llm.bpe import load
-from strikemart.llm.texts import ROWS_AT_ONCE, text_or_empty
+from strikemart.llm.texts import ROWS_AT_ONCE, stored, text_or_empty
 from strikemart.session import new_work_dir
 
 LENGTH = 1024
@@ -76,7 +76,8 @@ def windows(tokens: DataFrame, shares: DataFrame | None = None) -> DataFrame:
     if shares is None:
         share = totals.groupBy("source").agg(F.sum("n").alias("n"))
         shares = share.crossJoin(share.agg(F.sum("n").alias("total"))).select("source", (F.col("n") / F.col("total")).alias("share"))
-    placed = tokens.join(base.join(shares, "source"), ["source", "part"])
+    # Written first, so that its size is known and the tokens are not shuffled for it while it is small.
+    placed = tokens.join(stored(base.join(shares, "source"), "queues"), ["source", "part"])
     end = F.col("base") + F.col("before") + F.col("n_tokens")
     return placed.select(
         F.greatest(F.ceil(end / (F.col("share") * WINDOW)) - 1, F.lit(0)).alias("window"),

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from strikemart.session import new_work_dir
 
 # Texts handled at once inside a task; bounds the Python objects alive at any time.
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 1024
 
 
 def text_or_empty(column: str = "text") -> Column:
