@@ -81,7 +81,7 @@ def date_key_lookup(staged: DataFrame, dim_date: DataFrame) -> DataFrame:
     rows = staged.where(date_parts_complete(*model.DATE_PARTS)).select(
         "record_id", required_date(*model.DATE_PARTS).alias("incident_date")
     )
-    d = storage.broadcast_if_small(
+    d = storage.materialize(
         dim_date.select(F.col("id").alias("date_id"), F.col("full_date").alias("incident_date"))
     )
     return rows.join(d, "incident_date", "inner").select("record_id", "incident_date", "date_id")
@@ -98,11 +98,11 @@ def key_lookup(
     """Attach a dimension key by an inner equi-join on every attribute.
 
     With `null_safe`, null matches null (and nothing else) in every attribute.
-    The dimension is materialised and broadcast when its row count is within
-    the broadcast limit; a larger one is joined with a shuffle.
+    The dimension is materialised first, so Spark knows its size in bytes when
+    it chooses the join.
     """
     keep = keep if keep is not None else rows.columns
-    d = storage.broadcast_if_small(
+    d = storage.materialize(
         dim.select(F.col("id").alias(key_name), *[F.col(a).alias(f"_d_{a}") for a in attributes])
     )
     if null_safe:

@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 
 # Columns with fewer distinct values than this get their values listed.
 LISTED_VALUES_BELOW = 10
-# Columns whose estimated distinct count is below this are recounted exactly.
-EXACT_RECOUNT_BELOW = 1000
 
 
 def value_text(c: Column, dtype: T.DataType) -> Column:
@@ -173,16 +171,16 @@ def cardinality_profile(df: DataFrame, below: int = LISTED_VALUES_BELOW) -> Data
     )
 
 
-def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Per column: an estimate of the number of distinct non-null values.
 
     Rows are unpivoted to (column_name, value as text) and each column's
     values feed one HyperLogLog++ sketch (relative standard deviation
     `rsd`); partial aggregation keeps one small sketch per column and task.
     Text rendering is one-to-one within a column, so distinct texts are
-    distinct stored values. Columns estimated below a small bound are then
-    counted exactly from their few distinct values, so low-cardinality
-    columns are exact and the rest are within a few percent.
+    distinct stored values. Counts below 100 are promised to be exact:
+    columns estimated below `exact_below`, far enough above that for any error
+    of the estimate, are counted again exactly.
     """
     fields = df.schema.fields
     pairs = _unpivot_text(df, fields).where(F.col("value").isNotNull())
@@ -190,7 +188,7 @@ def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         r["column_name"]: r["approx"]
         for r in pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx")).collect()
     }
-    low = [f for f in fields if est.get(f.name, 0) < EXACT_RECOUNT_BELOW]
+    low = [f for f in fields if est.get(f.name, 0) < exact_below]
     exact = {}
     if low:
         low_pairs = _unpivot_text(df.select(*[f.name for f in low]), low).where(F.col("value").isNotNull())

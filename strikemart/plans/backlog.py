@@ -46,7 +46,9 @@ def load_backlog(
 
     Status events go to the log table at `log_path`: ANALYTIC_RUNNING for every
     pending batch first, then ANALYTIC or FAILED_ANALYTIC once its rows are in.
-    New dimension members are appended before any fact. A replay finds no
+    All new rows are computed first, then dimension members are appended before
+    any fact. If that fails, all pending batches are marked FAILED_ANALYTIC, so
+    the next run tries them again, and the error is raised. A replay finds no
     pending passing batch and adds nothing.
     """
     spark = raw.sparkSession
@@ -57,46 +59,44 @@ def load_backlog(
         return spark.read.parquet(f"{mart_folder}/fact_wildlife_strike").limit(0).select(*model.FACT_COLUMNS)
     staged = marts.restrict_to_batches(stage_incidents(raw), pending.select("batch_id"))
     verdicts = storage.materialize(quality.batch_verdicts(staged))
-    running = storage.materialize(batches.status_events(log, pending, model.ANALYTIC_RUNNING, run_time))
-    storage.append_rows(running, log_path)
-    passing = verdicts.where("loadable").select("batch_id")
-    staged_ok = marts.restrict_to_batches(staged, passing)
+    storage.append_rows(storage.materialize(batches.status_events(log, pending, model.ANALYTIC_RUNNING, run_time)), log_path)
+    later = run_time + dt.timedelta(seconds=1)
+    try:
+        new_members, added = _new_rows(staged, verdicts, pending, marts.read_mart(spark, mart_folder))
+        for name, rows in new_members.items():
+            storage.append_rows(rows, f"{mart_folder}/{name}")
+        append_fact(added, f"{mart_folder}/fact_wildlife_strike")
+    except Exception:
+        failed = batches.status_events(_read_log(spark, log_path), pending, model.FAILED_ANALYTIC, later)
+        storage.append_rows(storage.materialize(failed), log_path)
+        raise
+    outcome = verdicts.select(
+        "batch_id",
+        F.when(F.col("loadable"), F.lit(model.ANALYTIC)).otherwise(F.lit(model.FAILED_ANALYTIC)).alias("process_status"),
+    )
+    finished = storage.materialize(batches.status_events(_read_log(spark, log_path), outcome, None, later))
+    storage.append_rows(finished, log_path)
+    return added
 
-    stored = marts.read_mart(spark, mart_folder)
+
+def _new_rows(staged: DataFrame, verdicts: DataFrame, pending: DataFrame, stored: marts.Mart) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The dimension members and facts that passing batches add to the stored mart, all computed before any is written."""
+    staged_ok = marts.restrict_to_batches(staged, verdicts.where("loadable").select("batch_id"))
+    members = {}
     for spec in model.DIMENSIONS:
         attrs = list(spec.attributes)
         new = incremental.dim_append_new(staged_ok, stored.dims[spec.name], spec)
-        storage.append_rows(
-            storage.materialize(new.select(dimensions.surrogate_key(*attrs).alias("id"), *attrs)),
-            f"{mart_folder}/{spec.name}",
-        )
+        members[spec.name] = storage.materialize(new.select(dimensions.surrogate_key(*attrs).alias("id"), *attrs))
     new_dates = incremental.anti_join_new_rows(
         dimensions.observed_dates(staged_ok), stored.dims["dim_date"].select("full_date"), ["full_date"]
     )
     fd = F.col("full_date")
-    storage.append_rows(
-        storage.materialize(
-            new_dates.select(dimensions.surrogate_key(fd).alias("id"), fd, *dimensions.date_attributes(fd))
-        ),
-        f"{mart_folder}/dim_date",
+    members["dim_date"] = storage.materialize(
+        new_dates.select(dimensions.surrogate_key(fd).alias("id"), fd, *dimensions.date_attributes(fd))
     )
-
     order = pending.select("batch_id", "load_order")
-    if n_pending <= marts.BROADCAST_BATCH_LIMIT:
-        order = F.broadcast(order)
     candidates = facts.fact_build(staged_ok, fail_on_impossible_date=False).join(order, "batch_id")
     unseen = incremental.fact_append_new(candidates, stored.fact)
     w = Window.partitionBy("record_id").orderBy("load_order")
-    added = storage.materialize(
-        unseen.withColumn("_first", F.row_number().over(w)).where("_first = 1").select(*model.FACT_COLUMNS)
-    )
-    append_fact(added, f"{mart_folder}/fact_wildlife_strike")
-
-    outcome = verdicts.select(
-        "batch_id",
-        F.when(F.col("loadable"), F.lit(model.ANALYTIC)).otherwise(F.lit(model.FAILED_ANALYTIC)).alias("process_status"),
-    )
-    later = run_time + dt.timedelta(seconds=1)
-    finished = storage.materialize(batches.status_events(_read_log(spark, log_path), outcome, None, later))
-    storage.append_rows(finished, log_path)
-    return added
+    first = unseen.withColumn("_first", F.row_number().over(w)).where("_first = 1")
+    return members, storage.materialize(first.select(*model.FACT_COLUMNS))

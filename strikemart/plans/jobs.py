@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strikemart import model
 from strikemart.functions.keys import surrogate_key
 from strikemart.operators import batches, dimensions, facts, incremental, profiling, quality, reports
-from strikemart.operators.staging import clean_columns, stage_incidents
+from strikemart.operators.staging import clean_columns, publish_staged_view, stage_incidents
 from strikemart.plans import backlog, refresh
 from strikemart.plans import mart as marts
 from strikemart.plans import requests as report_queue
@@ -25,6 +25,8 @@ from strikemart.sources import landing
 from strikemart.sources import storage, tables
 from strikemart.session import new_work_dir
 
+STAGED_VIEW = "staged_strikes"
+
 # -- helpers -------------------------------------------------------------------------------
 
 
@@ -252,10 +254,13 @@ def build_mart_from_latest_batch(
 ) -> DataFrame:
     """Main run: gate the newest batch, then replace the dimensions and the fact with its mart.
 
-    A failing rule raises before anything is written. Returns the stored fact.
+    The batch's staged rows are published as the view `staged_strikes`. A failing
+    rule raises before anything is written. Returns the stored fact.
     """
     raw = _raw(spark, folder)
-    staged = marts.gated_batch(raw, _batch_or_latest(raw, batch_id))
+    batch_id = _batch_or_latest(raw, batch_id)
+    publish_staged_view(raw, STAGED_VIEW, batch_id)
+    staged = marts.gated_batch(raw, batch_id)
     out_folder = out_folder or new_work_dir(spark, "batch-mart")
     return marts.store_batch_mart(staged, out_folder).fact
 
@@ -348,11 +353,30 @@ def fact_append_new(spark: SparkSession, folder: str, batch_id: str | None = Non
 # -- batch log -------------------------------------------------------------------------------
 
 
+def _log_copy(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """The batch log kept at `path`, copied there from the folder by the first run."""
+    if not storage.table_exists(spark, path):
+        tables.batch_log(spark, folder).write.parquet(path)
+    return spark.read.schema(model.BATCH_LOG_SCHEMA).parquet(path)
+
+
 def batch_register(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
-    """Register every loaded batch as PENDING and append the rows to a batch log; returns the rows."""
+    """Register every loaded batch as PENDING; returns one row per batch and file.
+
+    Batches that the log under `out_folder` does not hold as PENDING yet are
+    appended to it as events of their load time, so they show up as waiting.
+    """
     rows = storage.materialize(batches.register_batches(_raw(spark, folder)))
     out_folder = out_folder or new_work_dir(spark, "batch-log")
-    storage.append_rows(rows, f"{out_folder}/batch_register")
+    path = f"{out_folder}/batch_log"
+    log = storage.create_table_if_absent(spark, path, model.BATCH_LOG_SCHEMA)
+    known = log.where(F.col("process_status") == model.PENDING).select("batch_id", "source_file_name", "ingestion_timestamp")
+    new = rows.join(known, known.columns, "left_anti")
+    last = log.agg(F.max("event_id")).first()[0] or 0
+    events = new.withColumn("event_time", F.col("ingestion_timestamp")).withColumn(
+        "event_id", F.lit(last) + F.row_number().over(Window.orderBy("ingestion_timestamp", "batch_id", "source_file_name"))
+    )
+    storage.append_rows(storage.materialize(tables.conform(events, model.BATCH_LOG_SCHEMA)), path)
     return rows
 
 
@@ -369,13 +393,12 @@ def batch_status(
     Without an explicit time the event is stamped one second after the log's
     latest event, so the new status is the batch's current one.
     """
-    log = tables.batch_log(spark, folder)
+    out_folder = out_folder or new_work_dir(spark, "batch-log")
+    path = f"{out_folder}/batch_log"
+    log = _log_copy(spark, folder, path)
     b = batch_id if batch_id is not None else log.agg(F.max("batch_id")).first()[0]
     t = event_time if event_time is not None else log.agg(F.max("event_time")).first()[0] + dt.timedelta(seconds=1)
     event = storage.materialize(batches.status_events(log, spark.createDataFrame([(b,)], "batch_id string"), status, t))
-    out_folder = out_folder or new_work_dir(spark, "batch-log")
-    path = f"{out_folder}/batch_log"
-    storage.append_rows(log, path)
     storage.append_rows(event, path)
     return spark.read.parquet(path)
 
@@ -517,16 +540,18 @@ def incremental_backlog_load(
 ) -> DataFrame:
     """Load the pending batches into the mart accumulated from the batches already marked ANALYTIC.
 
-    The accumulated mart and a copy of the batch log are written under a
-    fresh work folder first; the backlog load then appends to them.
+    The accumulated mart and a copy of the batch log are written under
+    `work_folder` by the first run there; every run appends to them, so a
+    repeated run adds nothing.
     """
     work_folder = work_folder or new_work_dir(spark, "backlog")
     raw = _raw(spark, folder)
-    log = tables.batch_log(spark, folder)
     log_path = f"{work_folder}/batch_log"
-    storage.append_rows(log, log_path)
-    done = batches.current_status(log).where(F.col("process_status") == model.ANALYTIC).select("batch_id")
-    loaded = marts.restrict_to_batches(raw, storage.materialize(done))
-    marts.store_full_history_mart(loaded, f"{work_folder}/mart")
+    if not storage.table_exists(spark, f"{work_folder}/mart/fact_wildlife_strike"):
+        log = tables.batch_log(spark, folder)
+        done = batches.current_status(log).where(F.col("process_status") == model.ANALYTIC).select("batch_id")
+        loaded = marts.restrict_to_batches(raw, storage.materialize(done))
+        marts.store_full_history_mart(loaded, f"{work_folder}/mart")
+    log = _log_copy(spark, folder, log_path)
     t = run_time or (log.agg(F.max("event_time")).first()[0] + dt.timedelta(minutes=1)).replace(microsecond=0)
     return backlog.load_backlog(raw, f"{work_folder}/mart", log_path, t)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,6 @@ from strikemart.operators import dimensions, facts, quality
 from strikemart.operators.staging import stage_incidents
 from strikemart.sources import storage
 
-# Passing-batch lists up to this many ids are broadcast to the scan side of
-# the semi-join (about 40 bytes each); longer lists are shuffle-joined.
-BROADCAST_BATCH_LIMIT = 500_000
-
 
 @dataclass
 class Mart:
@@ -41,13 +38,10 @@ def loadable_batches(staged: DataFrame) -> DataFrame:
 def restrict_to_batches(rows: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """Rows whose batch is in the (materialised) batch list.
 
-    The list is broadcast when its size is checked to be small; on a raw
-    table partitioned by batch_id this also prunes the other batches' files
-    at scan time. Longer lists fall back to a shuffled semi-join.
+    Spark chooses the join by the list's size in bytes; where it broadcasts a
+    short list, a raw table partitioned by batch_id is also pruned at scan time.
     """
-    n = batch_ids.count()
-    ids = F.broadcast(batch_ids) if n <= BROADCAST_BATCH_LIMIT else batch_ids
-    return rows.join(ids, "batch_id", "left_semi").select(*rows.columns)
+    return rows.join(batch_ids, "batch_id", "left_semi").select(*rows.columns)
 
 
 def passing_staged_rows(raw: DataFrame) -> DataFrame:
@@ -156,18 +150,29 @@ def write_mart(mart: Mart, folder: str) -> Mart:
     return Mart(fact=stored_fact, dims=stored_dims)
 
 
+def require_unique_ids(tables: dict[str, DataFrame]) -> None:
+    """Raise if two members of a dimension have the same key, which would merge them in every report."""
+    ids = reduce(DataFrame.union, [df.select(F.lit(name).alias("table"), "id") for name, df in tables.items()])
+    repeated = ids.groupBy("table", "id").count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"{repeated['table']}: several members have the key {repeated['id']}")
+
+
 def write_dimensions_and_fact(staged_rows: DataFrame, fact: DataFrame, folder: str) -> Mart:
     """Store a mart in three passes over the staged rows' source.
 
     All dimension members come from one grouping-sets aggregation, which is
     checkpointed (it is small: one row per member); each dimension table is
     then written from that checkpoint, so a failure while building any
-    member leaves every stored table untouched. The fact follows.
+    member or the fact leaves every stored table untouched. The fact follows.
     """
     folder = folder.rstrip("/")
+    fact = storage.materialize(fact)
     members = storage.materialize(dimensions.all_dimension_members(staged_rows))
+    tables = dimensions.split_dimension_members(members)
+    require_unique_ids(tables)
     stored_dims = {}
-    for name, df in dimensions.split_dimension_members(members).items():
+    for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         stored_dims[name] = df.sparkSession.read.schema(dimension_schema(name)).parquet(f"{folder}/{name}")
     stored_fact = write_fact(fact, f"{folder}/fact_wildlife_strike")

@@ -10,6 +10,7 @@ with Spark's own CSV parser (`from_csv`), so parsing runs on the executors.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +81,6 @@ def _strip_cr(c):
     return F.regexp_replace(c, "\r$", "")
 
 
-# A CSV field: a quoted run with doubled quotes inside, or unquoted text without commas.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-
-
 def parse_csv_lines(
     lines: DataFrame,
     schema: T.StructType = model.REPORT_SCHEMA,
@@ -107,10 +104,10 @@ def parse_csv_lines(
     missing = [n for n in declared if n not in headers]
     if unknown or missing:
         raise LandingError(f"header does not match the declared columns: unknown {unknown}, missing {missing}")
-    text_schema = ", ".join(f"`c{i}` STRING" for i in range(len(headers)))
+    # The parser keeps the text of lines with the wrong number of fields in the last column.
+    text_schema = ", ".join([*(f"`c{i}` STRING" for i in range(len(headers))), "`malformed` STRING"])
     body = lines.where(F.col("line_no") > 1).select("line_no", _strip_cr(F.col("line")).alias("line"))
     body = body.where(F.col("line") != "")
-    n_fields = F.size(F.regexp_extract_all(F.col("line"), F.lit(_FIELD_PATTERN), 1))
     # The parsed struct comes out of a one-row generator, so later checks refer to it
     # as a column instead of repeating the parser call in every predicate.
     parsed = body.select(
@@ -118,14 +115,17 @@ def parse_csv_lines(
         F.inline(
             F.array(
                 F.struct(
-                    (n_fields == len(headers)).alias("_fields_ok"),
-                    F.from_csv(F.col("line"), text_schema, {"escape": '"', "mode": "PERMISSIVE"}).alias("_f"),
+                    F.from_csv(
+                        F.col("line"),
+                        text_schema,
+                        {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"},
+                    ).alias("_f"),
                 )
             )
         ),
     )
     texts = parsed.select(
-        "line_no", "_fields_ok", *[F.col(f"_f.c{i}").alias(f"_t{i}") for i in range(len(headers))]
+        "line_no", F.col("_f.malformed").isNull().alias("_fields_ok"), *[F.col(f"_f.c{i}").alias(f"_t{i}") for i in range(len(headers))]
     )
     typed = texts.select(
         "line_no",
@@ -167,5 +167,8 @@ def stamp_batch(rows: DataFrame, batch_id: str, source_file_name: str, ingestion
 
 
 def batch_id_of(ts) -> str:
-    """The batch id of a load time: its UTC timestamp as yyyyMMddHHmmss."""
-    return ts.strftime("%Y%m%d%H%M%S")
+    """The batch id of a load time: its UTC timestamp as yyyyMMddHHmmss.
+
+    A time without zone is local, as Spark takes it.
+    """
+    return ts.astimezone(dt.timezone.utc).strftime("%Y%m%d%H%M%S")

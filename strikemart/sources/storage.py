@@ -7,6 +7,7 @@ raises before the old table is touched; only then is the table overwritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +20,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Row limit under which a materialised lookup side is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The rows, materialised and marked for broadcast only when counted to be at most `max_rows`.
-
-    Larger inputs are returned unmarked, so the join that uses them falls
-    back to a shuffled join instead of shipping an unbounded table to every
-    executor.
-    """
-    rows = materialize(df)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a readable Parquet table is stored at `path`."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
