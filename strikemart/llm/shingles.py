@@ -13,7 +13,7 @@ import xxhash
 SHINGLE_WORDS = 5
 
 # Distinct words remembered per Python worker, so that frequent ones are hashed once.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 
 class _WordHashes(dict):
