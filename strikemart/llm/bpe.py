@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import DataFrame
 
-from strikemart.llm.texts import map_texts
+from strikemart.llm.texts import held, map_texts
 
 # Distinct text parts remembered per Python worker (about 200 bytes each). The
 # first ones stay, which holds the frequent ones; later ones are encoded anew.
@@ -126,10 +126,9 @@ class ByteBpe:
         return character[starts] if len(data) else starts
 
 
-@lru_cache(maxsize=2)
 def load(path: str) -> ByteBpe:
     """The vocabulary, read once per Python worker."""
-    return ByteBpe(path)
+    return held(("vocabulary", path), lambda: ByteBpe(path))
 
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:

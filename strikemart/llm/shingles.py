@@ -10,6 +10,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from strikemart.llm.texts import held
+
 SHINGLE_WORDS = 5
 
 # Distinct words remembered per Python worker, so that frequent ones are hashed once.
@@ -26,7 +28,6 @@ class _WordHashes(dict):
         return digest
 
 
-_hash_of = _WordHashes()
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def shingle_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of every shingle of the text, in order, repeated shingles included."""
     words = text.lower().split()
-    h = np.frombuffer(b"".join(map(_hash_of.__getitem__, words)), np.uint64)
+    h = np.frombuffer(b"".join(map(held("words", _WordHashes).__getitem__, words)), np.uint64)
     if not len(h):
         return h
     width = min(SHINGLE_WORDS, len(h))

@@ -16,6 +16,21 @@ from strikemart.session import new_work_dir
 ROWS_AT_ONCE = 1024
 
 
+_held: dict = {}
+
+
+def held(name, make: Callable):
+    """The object of that name, made once and kept in this Python worker.
+
+    Workers outlive their tasks, so asking for another name lets go of the
+    object kept before: a worker has the memory of one operator at a time.
+    """
+    if name not in _held:
+        _held.clear()
+        _held[name] = make()
+    return _held[name]
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, a null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
