@@ -196,6 +196,18 @@ def null_safe_key_lookup(spark: SparkSession, folder: str, batch_id: str | None
     return facts.null_safe_key_lookup(staged, dim)
 
 
+def single_key_lookup(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
+    """Staged rows of one batch with the keys of the six one-column dimensions found by joins."""
+    raw = _raw(spark, folder)
+    staged = stage_incidents(raw, _batch_or_latest(raw, batch_id))
+    specs = [d for d in model.DIMENSIONS if len(d.attributes) == 1]
+    keys = ["visibility_id", "precipitation_id", "flight_phase_id", "warning_id", "flight_impact_id", "species_quantity_id"]
+    rows = staged.select("record_id", *[d.attributes[0] for d in specs])
+    for d in specs:
+        rows = facts.key_lookup(rows, dimensions.build_dimension(staged, d), list(d.attributes), d.key_column)
+    return rows.select("record_id", *keys)
+
+
 def fact_build(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
     """The facts of one batch (keys computed from each row's own attributes)."""
     raw = _raw(spark, folder)
@@ -504,6 +516,12 @@ def recent_incidents(
     return reports.recent_incidents(m.fact, m.dims, _filter(start_date, end_date, airport_name), k)
 
 
+def part_damage_by_aircraft_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Which aircraft parts are struck and damaged, and how often, per aircraft type of the accumulated mart."""
+    m = _history(spark, folder)
+    return reports.part_damage_by_aircraft_type(m.fact, m.dims["dim_aircraft"])
+
+
 def airport_options(spark: SparkSession, folder: str) -> DataFrame:
     """Airport names offered by the dashboard filter."""
     return reports.airport_options(_history_dimension(spark, folder, "dim_airport"))
