@@ -121,3 +121,10 @@ CLEANERS = {
     "recode_with_default": recode_with_default,
     "yes_no_unknown": yes_no_unknown,
 }
+
+
+def plain_decimal(value: Column) -> Column:
+    """A double as its shortest decimal text, without an exponent up to 20 digits before the point."""
+    text = value.cast("string")
+    decimal = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(decimal, text)).otherwise(text)

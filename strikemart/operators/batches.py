@@ -89,9 +89,3 @@ def status_events(
         "process_status",
         t.cast("timestamp").alias("event_time"),
     )
-
-
-def set_status(log: DataFrame, batch_id: str, status: str, event_time: dt.datetime | F.Column) -> DataFrame:
-    """The log after one status change: every event unchanged plus the new one."""
-    one = log.sparkSession.createDataFrame([(batch_id,)], "batch_id string")
-    return log.unionByName(status_events(log, one, status, event_time))

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from strikemart import model
 from strikemart.functions.keys import safe_date, surrogate_key
 from strikemart.functions.text import UNKNOWN
+from strikemart.sources import storage
 
 
 def build_dimension(staged: DataFrame, spec: model.DimensionSpec) -> DataFrame:
@@ -127,16 +128,17 @@ def sequence_keys(
     Numbering is distributed: each member's id is the base, plus the sizes of
     the partitions before its own (one small aggregate over partition ids),
     plus its row number inside its partition, so no single task ever sees all
-    new members. Only the current largest id reaches the driver.
+    new members. The members are materialised with their partition first, so
+    both uses see the same one. Only the current largest id reaches the driver.
     """
     base = existing.agg(F.max(id_column)).first()[0] or 0
-    with_part = new_members.select(*attributes).withColumn("_part", F.spark_partition_id())
+    with_part = storage.materialize(new_members.select(*attributes).withColumn("_part", F.spark_partition_id()))
     sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_offset"))
     w_in = Window.partitionBy("_part").orderBy(*attributes)
     numbered = with_part.withColumn("_pos", F.row_number().over(w_in))
-    return numbered.join(F.broadcast(offsets), "_part").select(
+    return numbered.join(offsets, "_part").select(
         (F.lit(base) + F.col("_offset") + F.col("_pos")).cast("long").alias(id_column), *attributes
     )
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strikemart import model
-from strikemart.functions.keys import date_parts_complete, required_date
+from strikemart.functions.keys import date_parts_complete, required_date, safe_date
+from strikemart.functions.text import plain_decimal
 from strikemart.operators.dimensions import date_attributes
 
 
@@ -79,3 +81,27 @@ def dim_date_append_new(staged_batch: DataFrame, existing_dates: DataFrame, sund
 def fact_append_new(candidates: DataFrame, existing_fact: DataFrame, key: str = "record_id") -> DataFrame:
     """Candidate facts whose record id the fact does not hold yet (later corrections are ignored)."""
     return candidates.join(existing_fact.select(key), key, "left_anti").select(*candidates.columns)
+
+
+def ignored_corrections(staged: DataFrame) -> DataFrame:
+    """What later batches change in incidents whose first load became the fact.
+
+    `staged` holds the rows of passing batches, in which a record id occurs
+    once. The loaded row of an incident is the first one with a valid date;
+    each later row is compared with it, column by column. One shuffle on the
+    record id; a window carries the loaded row along. Returns record_id,
+    batch_id, column_name, loaded_batch_id, loaded_value, resent_value.
+    """
+    compared = [c for c in staged.columns if c not in ("record_id", "batch_id")]
+    before = Window.partitionBy("record_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    dated = F.when(safe_date(*model.DATE_PARTS).isNotNull(), F.struct("batch_id", *compared))
+    resent = staged.withColumn("loaded", F.first(dated, ignorenulls=True).over(before)).where("loaded IS NOT NULL")
+    types = dict(staged.dtypes)
+
+    def change(c: str) -> F.Column:
+        old, new = (plain_decimal(v) if types[c] == "double" else v.cast("string") for v in (F.col(f"loaded.{c}"), F.col(c)))
+        values = F.struct(F.lit(c).alias("column_name"), old.alias("loaded_value"), new.alias("resent_value"))
+        return F.when(~F.col(c).eqNullSafe(F.col(f"loaded.{c}")), values)
+
+    rows = resent.select("record_id", "batch_id", F.col("loaded.batch_id").alias("loaded_batch_id"), F.explode(F.array_compact(F.array(*map(change, compared)))).alias("change"))
+    return rows.select("record_id", "batch_id", "change.column_name", "loaded_batch_id", "change.loaded_value", "change.resent_value")

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from strikemart import model
 from strikemart.functions.text import is_real_value
+from strikemart.sources import storage
 
 # Derived partition column of a stored fact, present when it was read for reporting.
 YEAR_PARTITION_COLUMN = "incident_year"
@@ -123,9 +124,9 @@ def phase_share(distribution: DataFrame) -> DataFrame:
 
 
 def _ranked(counts: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """Rank rows 1..k by `order`; the limit filter lets Spark keep only k rows per task before the sort."""
-    w = Window.orderBy(*order)
-    return counts.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= k)
+    """The first k rows by `order`, numbered. Each task keeps its own first k rows, so only those are numbered in one task."""
+    first = counts.orderBy(*order).limit(max(k, 0))
+    return first.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def top_species(
@@ -171,22 +172,17 @@ def recent_incidents(
     """The k latest matching incidents (date descending, then record_id) with member attributes.
 
     The limit is taken on the fact alone (a per-task top-k, then a merge of k
-    rows per task); only those k rows are joined to the five dimensions.
-    Each dimension is first reduced to the members the k rows use, through a
-    semi-join with the broadcast k rows, whose size the limit bounds; the
-    left joins then leave attributes of a missing member null.
+    rows per task), and those rows are stored before they are joined to the
+    five dimensions, so the fact is scanned once. Each dimension is first
+    reduced to the members that they use; attributes of a missing member are
+    null.
     """
     f = apply_filters(fact, dims.get("dim_airport"), flt)
-    top = (
-        f.select(
-            "record_id", "incident_date", "airport_id", "operator_id", "aircraft_id", "species_id",
-            "flight_phase_id", "injuries", "aircraft_damage",
-        )
-        .orderBy(F.desc("incident_date"), F.asc("record_id"))
-        .limit(k)
+    rows = f.select(
+        "record_id", "incident_date", "airport_id", "operator_id", "aircraft_id", "species_id",
+        "flight_phase_id", "injuries", "aircraft_damage",
     )
-    w = Window.orderBy(F.desc("incident_date"), F.asc("record_id"))
-    top = top.withColumn("rank", F.row_number().over(w).cast("long"))
+    top = storage.materialize(_ranked(rows, [F.desc("incident_date"), F.asc("record_id")], k))
     lookups = [
         ("dim_airport", "airport_id", ["airport_name", "state"]),
         ("dim_operator", "operator_id", ["operator_name"]),
@@ -196,7 +192,7 @@ def recent_incidents(
     ]
     out = top
     for name, key, attrs in lookups:
-        used = F.broadcast(top.select(F.col(key).alias("_used")))
+        used = top.select(F.col(key).alias("_used"))
         members = dims[name].join(used, dims[name]["id"] == used["_used"], "left_semi")
         members = members.select(F.col("id").alias(f"_{key}"), *attrs)
         out = out.join(members, out[key] == members[f"_{key}"], "left").drop(f"_{key}")

@@ -16,12 +16,6 @@ from strikemart import model
 from strikemart.functions.text import CLEANERS, trim_ws
 
 
-def rename_columns(raw: DataFrame) -> DataFrame:
-    """The 66 report columns under their staging names, then batch_id; other lineage columns are dropped."""
-    cols = [F.col(n).alias(model.STAGING_RENAMES.get(n, n)) for n, _ in model.RAW_REPORT_COLUMNS]
-    return raw.select(*cols, F.col("batch_id"))
-
-
 def batch_filter(df: DataFrame, batch_id: str | Column) -> DataFrame:
     """Rows of one batch."""
     return df.where(F.col("batch_id") == (batch_id if isinstance(batch_id, Column) else F.lit(batch_id)))
@@ -64,14 +58,6 @@ def stage_incidents(raw: DataFrame, batch_id: str | Column | None = None) -> Dat
     return clean_columns(raw, model.STAGED_COLUMNS)
 
 
-def require_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Rows with a value in every listed column."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def publish_staged_view(raw: DataFrame, view_name: str, batch_id: str | None = None) -> DataFrame:
     """Publish the staged rows (of one batch, or all) as a temporary view for SQL users."""
     staged = stage_incidents(raw, batch_id)

@@ -24,14 +24,6 @@ from strikemart.plans import mart as marts
 from strikemart.sources import storage
 
 
-def append_fact(rows: DataFrame, path: str) -> None:
-    """Append facts to a stored fact, into their year partitions, sorted by the cluster keys."""
-    keyed = rows.withColumn(marts.FACT_PARTITION_COLUMN, F.year("incident_date"))
-    keyed.sortWithinPartitions(marts.FACT_PARTITION_COLUMN, *marts.FACT_CLUSTER_KEYS).write.mode(
-        "append"
-    ).partitionBy(marts.FACT_PARTITION_COLUMN).parquet(path)
-
-
 def _read_log(spark, log_path: str) -> DataFrame:
     return spark.read.schema(model.BATCH_LOG_SCHEMA).parquet(log_path)
 
@@ -56,16 +48,17 @@ def load_backlog(
     pending = storage.materialize(batches.pending_batches(log))
     n_pending = pending.count()
     if n_pending == 0:
-        return spark.read.parquet(f"{mart_folder}/fact_wildlife_strike").limit(0).select(*model.FACT_COLUMNS)
+        return spark.createDataFrame([], marts.FACT_SCHEMA)
     staged = marts.restrict_to_batches(stage_incidents(raw), pending.select("batch_id"))
     verdicts = storage.materialize(quality.batch_verdicts(staged))
     storage.append_rows(storage.materialize(batches.status_events(log, pending, model.ANALYTIC_RUNNING, run_time)), log_path)
     later = run_time + dt.timedelta(seconds=1)
+    version = storage.current_version(spark, mart_folder)
     try:
         new_members, added = _new_rows(staged, verdicts, pending, marts.read_mart(spark, mart_folder))
         for name, rows in new_members.items():
-            storage.append_rows(rows, f"{mart_folder}/{name}")
-        append_fact(added, f"{mart_folder}/fact_wildlife_strike")
+            storage.append_rows(rows, f"{version}/{name}")
+        marts.append_fact(added, f"{version}/{marts.FACT_TABLE}")
     except Exception:
         failed = batches.status_events(_read_log(spark, log_path), pending, model.FAILED_ANALYTIC, later)
         storage.append_rows(storage.materialize(failed), log_path)

@@ -250,11 +250,6 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 # -- marts -----------------------------------------------------------------------------------
 
 
-def full_history_mart_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The accumulated fact over all passing batches (first version of each incident)."""
-    return marts.full_history_mart(_raw(spark, folder)).fact
-
-
 def full_history_mart(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Build and store the accumulated mart (eleven dimensions, then the fact); returns the stored fact."""
     out_folder = out_folder or new_work_dir(spark, "history-mart")
@@ -291,7 +286,10 @@ def partitioned_fact_write(spark: SparkSession, folder: str, out_folder: str | N
     raw = _raw(spark, folder)
     fact = facts.fact_build(stage_incidents(raw, tables.greatest_batch_id(raw)))
     out_folder = out_folder or new_work_dir(spark, "fact")
-    return marts.write_fact(fact, f"{out_folder}/fact_wildlife_strike")
+    version = storage.new_version(out_folder)
+    stored = marts.write_fact(fact, f"{version}/{marts.FACT_TABLE}")
+    storage.publish_version(spark, out_folder, version)
+    return stored
 
 
 def batch_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,13 +309,23 @@ def anti_join_new_rows(spark: SparkSession, folder: str, batch_id: str | None =
 
 
 def dim_append_new(spark: SparkSession, folder: str, batch_id: str | None = None,
-                   dimension: str = "dim_airport") -> DataFrame:
-    """Members of a batch that the dimension accumulated from earlier passing batches lacks."""
+                   dimension: str = "dim_airport", out_folder: str | None = None) -> DataFrame:
+    """Append a batch's new members to a stored dimension; returns the members added.
+
+    The table under `out_folder` is made from the earlier passing batches by
+    the first run there. Its members are never changed, and a repeated run adds
+    nothing.
+    """
     raw = _raw(spark, folder)
     b = _batch_or_latest(raw, batch_id)
     spec = model.DIMENSION_BY_NAME[dimension]
-    existing = dimensions.build_dimension(_passing_before(raw, b), spec)
-    return incremental.dim_append_new(stage_incidents(raw, b), existing, spec)
+    path = f"{out_folder or new_work_dir(spark, 'dimension')}/{dimension}"
+    if not storage.table_exists(spark, path):
+        dimensions.build_dimension(_passing_before(raw, b), spec).write.parquet(path)
+    existing = spark.read.schema(marts.dimension_schema(dimension)).parquet(path)
+    new = storage.materialize(incremental.dim_append_new(stage_incidents(raw, b), existing, spec))
+    storage.append_rows(new.select(surrogate_key(*spec.attributes).alias("id"), *spec.attributes), path)
+    return new
 
 
 def dim_date_append_new(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
@@ -328,6 +336,11 @@ def dim_date_append_new(spark: SparkSession, folder: str, batch_id: str | None =
     return incremental.dim_date_append_new(stage_incidents(raw, b), existing, sunday=0)
 
 
+def ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What later batches correct in incidents that the accumulated mart keeps as first loaded."""
+    return incremental.ignored_corrections(marts.passing_staged_rows(_raw(spark, folder)))
+
+
 def dim_append_by_subkey(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
     """New aircraft members of a batch, tested for novelty on the first four airframe columns."""
     raw = _raw(spark, folder)
@@ -349,8 +362,13 @@ def sequence_keys(spark: SparkSession, folder: str, batch_id: str | None = None)
     return dimensions.sequence_keys(existing, new, attrs)
 
 
-def fact_append_new(spark: SparkSession, folder: str, batch_id: str | None = None) -> DataFrame:
-    """Facts of a passing batch whose record id the accumulated fact of earlier batches lacks."""
+def fact_append_new(spark: SparkSession, folder: str, batch_id: str | None = None, out_folder: str | None = None) -> DataFrame:
+    """Append a passing batch's facts of unseen record ids to a stored fact; returns the facts added.
+
+    The fact under `out_folder` is made from the earlier passing batches by the
+    first run there. Stored facts are never changed, a failing batch adds
+    nothing, and neither does a repeated run.
+    """
     raw = _raw(spark, folder)
     b = _batch_or_latest(raw, batch_id)
     staged_b = stage_incidents(raw, b)
@@ -358,8 +376,16 @@ def fact_append_new(spark: SparkSession, folder: str, batch_id: str | None = Non
     candidates = facts.fact_build(staged_b)
     if verdict is None or not verdict["loadable"]:
         return candidates.limit(0)
-    existing = marts.history_fact(_passing_before(raw, b))
-    return incremental.fact_append_new(candidates, existing)
+    out_folder = out_folder or new_work_dir(spark, "fact")
+    version = storage.current_version(spark, out_folder)
+    if version is None:
+        version = storage.new_version(out_folder)
+        marts.write_fact(marts.history_fact(_passing_before(raw, b)), f"{version}/{marts.FACT_TABLE}")
+        storage.publish_version(spark, out_folder, version)
+    path = f"{version}/{marts.FACT_TABLE}"
+    new = storage.materialize(incremental.fact_append_new(candidates, marts.read_fact(spark, path)))
+    marts.append_fact(new, path)
+    return new
 
 
 # -- batch log -------------------------------------------------------------------------------
@@ -565,7 +591,7 @@ def incremental_backlog_load(
     work_folder = work_folder or new_work_dir(spark, "backlog")
     raw = _raw(spark, folder)
     log_path = f"{work_folder}/batch_log"
-    if not storage.table_exists(spark, f"{work_folder}/mart/fact_wildlife_strike"):
+    if storage.current_version(spark, f"{work_folder}/mart") is None:
         log = tables.batch_log(spark, folder)
         done = batches.current_status(log).where(F.col("process_status") == model.ANALYTIC).select("batch_id")
         loaded = marts.restrict_to_batches(raw, storage.materialize(done))

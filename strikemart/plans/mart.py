@@ -75,6 +75,7 @@ def gated_batch(raw: DataFrame, batch_id: str) -> DataFrame:
 
 # -- stored marts ------------------------------------------------------------------------
 
+FACT_TABLE = "fact_wildlife_strike"
 FACT_PARTITION_COLUMN = "incident_year"
 FACT_CLUSTER_KEYS = ["airport_id", "operator_id", "species_id"]
 
@@ -89,12 +90,12 @@ def write_fact(fact: DataFrame, path: str, num_partitions: int | None = None) ->
 
     Daily partitions would hold a few dozen rows each, so the year is the
     partition grain; date filters still prune through the year column and the
-    row-group statistics of the sorted incident dates. Returns the stored rows
-    read back, without the derived year column.
+    row-group statistics of the sorted incident dates. `path` must be new: the
+    rows are computed while they are written. Returns the stored rows read
+    back, without the derived year column.
     """
-    rows = storage.materialize(fact)
     storage.partitioned_clustered_write(
-        rows,
+        fact,
         path,
         FACT_PARTITION_COLUMN,
         F.year("incident_date"),
@@ -142,14 +143,6 @@ def read_fact(spark: SparkSession, path: str, keep_partition_column: bool = Fals
     return storage.read_partitioned(spark, path, schema, FACT_PARTITION_COLUMN)
 
 
-def write_mart(mart: Mart, folder: str) -> Mart:
-    """Replace all eleven dimension tables, then the fact, under `folder`; returns the stored mart."""
-    folder = folder.rstrip("/")
-    stored_dims = {name: storage.replace_table(df, f"{folder}/{name}") for name, df in mart.dims.items()}
-    stored_fact = write_fact(mart.fact, f"{folder}/fact_wildlife_strike")
-    return Mart(fact=stored_fact, dims=stored_dims)
-
-
 def require_unique_ids(tables: dict[str, DataFrame]) -> None:
     """Raise if two members of a dimension have the same key, which would merge them in every report."""
     ids = reduce(DataFrame.union, [df.select(F.lit(name).alias("table"), "id") for name, df in tables.items()])
@@ -159,24 +152,23 @@ def require_unique_ids(tables: dict[str, DataFrame]) -> None:
 
 
 def write_dimensions_and_fact(staged_rows: DataFrame, fact: DataFrame, folder: str) -> Mart:
-    """Store a mart in three passes over the staged rows' source.
+    """Store a mart as a new version of `folder`, which becomes current when all of it is written.
 
     All dimension members come from one grouping-sets aggregation, which is
-    checkpointed (it is small: one row per member); each dimension table is
-    then written from that checkpoint, so a failure while building any
-    member or the fact leaves every stored table untouched. The fact follows.
+    checkpointed (it is small: one row per member). The fact is written once.
+    A failure at any point leaves the version before it, dimensions and fact
+    together, as the current one.
     """
-    folder = folder.rstrip("/")
-    fact = storage.materialize(fact)
+    spark = staged_rows.sparkSession
+    version = storage.new_version(folder)
     members = storage.materialize(dimensions.all_dimension_members(staged_rows))
     tables = dimensions.split_dimension_members(members)
     require_unique_ids(tables)
-    stored_dims = {}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        stored_dims[name] = df.sparkSession.read.schema(dimension_schema(name)).parquet(f"{folder}/{name}")
-    stored_fact = write_fact(fact, f"{folder}/fact_wildlife_strike")
-    return Mart(fact=stored_fact, dims=stored_dims)
+        df.write.parquet(f"{version}/{name}")
+    stored_fact = write_fact(fact, f"{version}/{FACT_TABLE}")
+    storage.publish_version(spark, folder, version)
+    return Mart(fact=stored_fact, dims=_read_dimensions(spark, version))
 
 
 def store_full_history_mart(raw: DataFrame, folder: str) -> Mart:
@@ -190,8 +182,20 @@ def store_batch_mart(staged_batch: DataFrame, folder: str) -> Mart:
     return write_dimensions_and_fact(staged_batch, facts.fact_build(staged_batch), folder)
 
 
+def _read_dimensions(spark: SparkSession, version: str) -> dict[str, DataFrame]:
+    return {name: spark.read.schema(dimension_schema(name)).parquet(f"{version}/{name}") for name in model.ALL_DIMENSION_NAMES}
+
+
 def read_mart(spark: SparkSession, folder: str) -> Mart:
-    """A stored mart."""
-    folder = folder.rstrip("/")
-    dims = {name: spark.read.schema(dimension_schema(name)).parquet(f"{folder}/{name}") for name in model.ALL_DIMENSION_NAMES}
-    return Mart(fact=read_fact(spark, f"{folder}/fact_wildlife_strike", keep_partition_column=True), dims=dims)
+    """The current version of a stored mart."""
+    version = storage.current_version(spark, folder)
+    if version is None:
+        raise ValueError(f"no mart is stored in {folder}")
+    return Mart(fact=read_fact(spark, f"{version}/{FACT_TABLE}", keep_partition_column=True), dims=_read_dimensions(spark, version))
+
+
+def append_fact(rows: DataFrame, path: str) -> None:
+    """Append facts to a stored fact, into their year partitions, sorted by the cluster keys."""
+    keyed = rows.withColumn(FACT_PARTITION_COLUMN, F.year("incident_date"))
+    keyed = keyed.sortWithinPartitions(FACT_PARTITION_COLUMN, *FACT_CLUSTER_KEYS)
+    storage.append_rows(keyed, path, [FACT_PARTITION_COLUMN])

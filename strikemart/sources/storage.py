@@ -3,10 +3,14 @@
 Tables are Parquet folders. A full replace first materialises the new rows
 (a reliable checkpoint in the shared checkpoint folder), so a failing build
 raises before the old table is touched; only then is the table overwritten.
+Large tables are written once, into a new version of their folder, which
+becomes the current one when it is complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +43,26 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def new_version(folder: str) -> str:
+    """A fresh subfolder for the next version of the tables kept in `folder`."""
+    return f"{folder.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
+
+
+def publish_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Make a completely written version the current one; older versions stay readable until their owner deletes them."""
+    path = f"{folder.rstrip('/')}/versions"
+    last = spark.read.parquet(path).agg(F.max("number")).first()[0] if table_exists(spark, path) else 0
+    append_rows(spark.createDataFrame([(last + 1, version.rsplit("/", 1)[1])], "number long, name string").coalesce(1), path)
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The subfolder of the current version of the tables in `folder`; None before the first one is published."""
+    path = f"{folder.rstrip('/')}/versions"
+    if not table_exists(spark, path):
+        return None
+    return f"{folder.rstrip('/')}/{spark.read.parquet(path).agg(F.max_by('name', 'number')).first()[0]}"
+
+
 def create_table_if_absent(spark: SparkSession, path: str, schema, partition_by: list[str] | None = None) -> DataFrame:
     """An empty table with the declared schema, created only when nothing is stored at `path` yet."""
     w = spark.createDataFrame([], schema).write.mode("ignore")
@@ -87,7 +111,7 @@ def partitioned_clustered_write(
         keyed = keyed.repartitionByRange(num_partitions, *order)
     else:
         keyed = keyed.repartitionByRange(*order)
-    keyed.sortWithinPartitions(*order).write.mode("overwrite").partitionBy(partition_column).parquet(path)
+    keyed.sortWithinPartitions(*order).write.partitionBy(partition_column).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema, derived: str) -> DataFrame:

@@ -84,7 +84,7 @@ def test_backlog_load_is_replay_safe(spark):
     assert status == {"20240101000000": "ANALYTIC", "20240101000500": "ANALYTIC", "20240101001000": "FAILED_ANALYTIC"}
     again = backlog.load_backlog(raw, f"{work}/mart", f"{work}/log", dt.datetime(2024, 1, 1, 2))
     assert again.count() == 0
-    fact = marts.read_fact(spark, f"{work}/mart/fact_wildlife_strike")
+    fact = marts.read_mart(spark, f"{work}/mart").fact
     assert sorted(r["record_id"] for r in fact.collect()) == [1, 2]
 
 
@@ -151,11 +151,11 @@ def test_stream_ingest_reads_each_file_once(spark):
     ingest.init_empty_mart(spark, targets.mart_folder)
     base = dt.datetime(2024, 3, 4, 7, 0)
     ingest.start_stream_ingest(spark, land, targets, base).awaitTermination(300)
-    fact = marts.read_fact(spark, f"{targets.mart_folder}/fact_wildlife_strike")
+    fact = marts.read_mart(spark, targets.mart_folder).fact
     n_first = fact.count()
     assert n_first > 0
     ingest.start_stream_ingest(spark, land, targets, base).awaitTermination(300)
-    assert marts.read_fact(spark, f"{targets.mart_folder}/fact_wildlife_strike").count() == n_first
+    assert marts.read_mart(spark, targets.mart_folder).fact.count() == n_first
     stored = storage.read_batches(spark, targets.raw_folder, model.RAW_SCHEMA)
     assert stored.select("batch_id").distinct().count() == 1
     assert stored.count() == rows.count()

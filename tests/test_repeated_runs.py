@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from conftest import folder
 from strikemart import model
+from strikemart.operators import incremental
+from strikemart.operators.staging import stage_incidents
 from strikemart.plans import backlog, jobs
-from strikemart.sources import landing
+from strikemart.plans import mart as marts
+from strikemart.sources import landing, storage
+from rows import raw_rows
 
 LOADED = "sf0.001"
 # The smallest tables have no pending batch that passes all rules.
@@ -23,7 +29,10 @@ def _current(spark, path):
 
 
 def test_backlog_fails_cleanly_is_retried_and_then_adds_nothing(spark, tmp_path, monkeypatch):
-    work, fact = str(tmp_path), f"{tmp_path}/mart/fact_wildlife_strike"
+    work = str(tmp_path)
+
+    def facts():
+        return marts.read_mart(spark, f"{work}/mart").fact.count()
 
     def broken(*_):
         raise RuntimeError("made up for the test")
@@ -32,18 +41,18 @@ def test_backlog_fails_cleanly_is_retried_and_then_adds_nothing(spark, tmp_path,
         m.setattr(backlog, "_new_rows", broken)
         with pytest.raises(RuntimeError):
             jobs.incremental_backlog_load(spark, folder(WITH_PASSING_BACKLOG), work_folder=work)
-    before = spark.read.parquet(fact).count()
+    before = facts()
     status = _current(spark, f"{work}/batch_log")
     assert model.FAILED_ANALYTIC in status.values()
     assert model.ANALYTIC_RUNNING not in status.values()
 
     added = jobs.incremental_backlog_load(spark, folder(WITH_PASSING_BACKLOG), work_folder=work).count()
-    after = spark.read.parquet(fact).count()
+    after = facts()
     assert added > 0
     assert after == before + added
 
     assert jobs.incremental_backlog_load(spark, folder(WITH_PASSING_BACKLOG), work_folder=work).count() == 0
-    assert spark.read.parquet(fact).count() == after
+    assert facts() == after
 
 
 def test_status_and_registration_append_to_one_log(spark, tmp_path):
@@ -72,3 +81,50 @@ def test_lines_with_an_empty_first_or_a_huge_quoted_field_load(spark):
 def test_batch_ids_are_utc():
     east = dt.timezone(dt.timedelta(hours=-5))
     assert landing.batch_id_of(dt.datetime(2024, 3, 4, 1, 30, 50, tzinfo=east)) == "20240304063050"
+
+
+def test_new_members_and_facts_are_appended_once(spark, tmp_path):
+    early = [{"record_id": 1, "airport_id": "QAAA"}, {"record_id": 2, "airport_id": "QAAB"}]
+    late = [{"record_id": 2, "airport_id": "QAAB"}, {"record_id": 3, "airport_id": "QNEW"}]
+    raw = raw_rows(spark, early, "20240101000000").unionByName(raw_rows(spark, late, "20240101000500"))
+    raw.write.parquet(f"{tmp_path}/in/strike_reports.parquet")
+    for added in (["QNEW"], []):
+        rows = jobs.dim_append_new(spark, f"{tmp_path}/in", out_folder=f"{tmp_path}/dims").collect()
+        assert [r["airport_id"] for r in rows] == added
+        stored = spark.read.parquet(f"{tmp_path}/dims/dim_airport")
+        assert sorted(r["airport_id"] for r in stored.collect()) == ["QAAA", "QAAB", "QNEW"]
+        assert stored.select("id").distinct().count() == 3
+    for added in ([3], []):
+        rows = jobs.fact_append_new(spark, f"{tmp_path}/in", out_folder=f"{tmp_path}/facts").collect()
+        assert [r["record_id"] for r in rows] == added
+        path = f"{storage.current_version(spark, f'{tmp_path}/facts')}/{marts.FACT_TABLE}"
+        assert sorted(r["record_id"] for r in marts.read_fact(spark, path).collect()) == [1, 2, 3]
+
+
+def test_a_failed_mart_build_leaves_the_old_mart(spark, tmp_path):
+    marts.store_batch_mart(stage_incidents(raw_rows(spark, [{"record_id": 1}])), str(tmp_path))
+    impossible = raw_rows(spark, [{"record_id": 2, "airport_id": "QNEW", "incident_month": 2, "incident_day": 30}])
+    with pytest.raises(Exception):
+        marts.store_batch_mart(stage_incidents(impossible), str(tmp_path))
+    kept = marts.read_mart(spark, str(tmp_path))
+    assert [r["record_id"] for r in kept.fact.collect()] == [1]
+    assert [r["airport_id"] for r in kept.dims["dim_airport"].collect()] == ["QABC"]
+
+
+def test_corrections_are_compared_with_the_first_dated_load(spark):
+    loads = [
+        ("20240101000000", {"record_id": 1, "incident_day": None, "height": 5.0}),
+        ("20240101000500", {"record_id": 1, "height": 12_500_000.0, "state": None}),
+        ("20240101001000", {"record_id": 1, "height": 12_500_000.0, "state": None}),
+        ("20240101001500", {"record_id": 1, "height": None, "state": "tx", "injuries": 2}),
+        ("20240101001500", {"record_id": 2}),
+    ]
+    raw = reduce(DataFrame.unionByName, [raw_rows(spark, [row], batch) for batch, row in loads])
+    found = {tuple(r) for r in incremental.ignored_corrections(stage_incidents(raw)).collect()}
+    change = (1, "20240101001500")
+    old = "20240101000500"
+    assert found == {
+        (*change, "height", old, "12500000.0", None),
+        (*change, "state", old, "UNKNOWN", "tx"),
+        (*change, "injuries", old, None, "2"),
+    }
