@@ -24,6 +24,7 @@ from strikemart.plans import requests as report_queue
 from strikemart.sources import landing
 from strikemart.sources import storage, tables
 from strikemart.session import new_work_dir
+from strikemart.streaming import ingest
 
 STAGED_VIEW = "staged_strikes"
 
@@ -599,3 +600,19 @@ def incremental_backlog_load(
     log = _log_copy(spark, folder, log_path)
     t = run_time or (log.agg(F.max("event_time")).first()[0] + dt.timedelta(minutes=1)).replace(microsecond=0)
     return backlog.load_backlog(raw, f"{work_folder}/mart", log_path, t)
+
+
+def stream_ingest(spark: SparkSession, folder: str, work_folder: str | None = None) -> DataFrame:
+    """Stream the landed files that are not loaded yet into the accumulated mart; returns all facts the stream has added.
+
+    The first run under `work_folder` stores the mart of the loaded batches
+    there. A later run takes only files that have landed since.
+    """
+    work = work_folder or new_work_dir(spark, "stream")
+    targets = ingest.StreamTargets(f"{work}/strike_reports", f"{work}/mart", f"{work}/checkpoint", f"{work}/log")
+    raw = _raw(spark, folder)
+    if storage.current_version(spark, targets.mart_folder) is None:
+        marts.store_full_history_mart(raw, targets.mart_folder)
+    lines = ingest.table_lines(spark, folder, refresh.LANDING_FOLDER)
+    ingest.start_stream_ingest(lines, targets, refresh.default_run_time(tables.landed_files(spark, folder), raw)).awaitTermination()
+    return ingest.streamed_facts(spark, targets)

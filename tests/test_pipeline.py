@@ -147,14 +147,14 @@ def test_stream_ingest_reads_each_file_once(spark):
     os.makedirs(land, exist_ok=True)
     part = [f for f in os.listdir(f"{land}/part1") if f.endswith(".csv")][0]
     os.replace(f"{land}/part1/{part}", f"{land}/strikes_1.csv")
-    targets = ingest.StreamTargets(f"{work}/raw", f"{work}/mart", f"{work}/checkpoint")
+    targets = ingest.StreamTargets(f"{work}/raw", f"{work}/mart", f"{work}/checkpoint", f"{work}/log")
     ingest.init_empty_mart(spark, targets.mart_folder)
     base = dt.datetime(2024, 3, 4, 7, 0)
-    ingest.start_stream_ingest(spark, land, targets, base).awaitTermination(300)
+    ingest.start_stream_ingest(ingest.folder_lines(spark, land), targets, base).awaitTermination(300)
     fact = marts.read_mart(spark, targets.mart_folder).fact
     n_first = fact.count()
     assert n_first > 0
-    ingest.start_stream_ingest(spark, land, targets, base).awaitTermination(300)
+    ingest.start_stream_ingest(ingest.folder_lines(spark, land), targets, base).awaitTermination(300)
     assert marts.read_mart(spark, targets.mart_folder).fact.count() == n_first
     stored = storage.read_batches(spark, targets.raw_folder, model.RAW_SCHEMA)
     assert stored.select("batch_id").distinct().count() == 1
@@ -202,3 +202,38 @@ def test_raw_table_created_once_and_appended(spark):
     stored = storage.read_batches(spark, path, model.RAW_SCHEMA)
     assert stored.count() == 2
     assert stored.first()["batch_id"] == "20240101000000"
+
+
+def test_stream_sets_bad_files_aside_and_takes_up_interrupted_runs(spark, monkeypatch):
+    work = fresh()
+    names = [n for n, _ in model.RAW_REPORT_COLUMNS]
+
+    def land(file, rows, order=names, extra=""):
+        data = raw_rows(spark, rows).select(*order).collect()
+        lines = [",".join(map(csv_files.header_of, order)), *[",".join("" if v is None else str(v) for v in r) for r in data]]
+        os.makedirs(f"{work}/land", exist_ok=True)
+        with open(f"{work}/land/{file}", "w") as f:
+            f.write("\r\n".join(lines) + "\r\n" + extra)
+        os.utime(f"{work}/land/{file}", (1_700_000_000 + ord(file[0]),) * 2)
+
+    def run():
+        lines = ingest.folder_lines(spark, f"{work}/land")
+        ingest.start_stream_ingest(lines, targets, dt.datetime(2024, 3, 4, 7)).awaitTermination(300)
+        return {r["record_id"]: r["speed"] for r in ingest.streamed_facts(spark, targets).collect()}
+
+    targets = ingest.StreamTargets(f"{work}/raw", f"{work}/mart", f"{work}/checkpoint", f"{work}/log")
+    ingest.init_empty_mart(spark, targets.mart_folder)
+    land("a.csv", [{"record_id": 1, "speed": 10.0, "distance": 3.0}], names[::-1])
+    land("b.csv", [{"record_id": 2}], extra="a truncated line,2\r\n")
+    land("c.csv", [{"record_id": 1, "speed": 99.0}, {"record_id": 3, "speed": 30.0}])
+    land("d.csv", [{"record_id": 4, "flight_phase": "HOVER"}])
+    with monkeypatch.context() as m:
+        m.setattr(marts, "append_fact", lambda *_: 1 / 0)
+        with pytest.raises(Exception):
+            run()
+    assert run() == {1: 10.0, 3: 30.0}
+    land("e.csv", [{"record_id": 3, "speed": 99.0}, {"record_id": 5, "speed": 50.0}])
+    assert run() == {1: 10.0, 3: 30.0, 5: 50.0}
+    assert run() == {1: 10.0, 3: 30.0, 5: 50.0}
+    assert spark.read.parquet(targets.files).where("set_aside").first()["source_file_name"] == "b.csv"
+    assert storage.read_batches(spark, targets.raw_folder, model.RAW_SCHEMA).count() == 6
