@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from rows import raw_rows
 from strikemart.operators import reports
 from strikemart.plans import mart as marts
+from strikemart.plans.requests import answer_requests
 
 NAMED = "SHARED FIELD"
 
@@ -58,3 +61,20 @@ def test_top_rows_for_any_limit(mart, k):
     found = [tuple(r) for r in reports.top_airports(mart.fact, mart.dims["dim_airport"], k).collect()]
     assert found == [(1, "OTHER FIELD", "TX", 5), (2, NAMED, "OK", 5), (3, NAMED, "TX", 5)][:k]
     assert len(reports.recent_incidents(mart.fact, mart.dims, None, k).collect()) == min(k, 15)
+
+
+def test_queued_requests_equal_the_single_reports(spark, mart):
+    march = (dt.date(2015, 3, 2), dt.date(2015, 3, 4), NAMED)
+    rows = [(1, "kpis", *march, None), (2, "kpis", *march, None), (3, "top_species", *march, 1), (4, "top_species", *march, 0),
+            (5, "detail", *march, 2), (6, "top_airports", *march, 1), (7, "yearly_trend", None, None, None, None)]
+    requests = spark.createDataFrame(rows, "request_id long, report string, start_date date, end_date date, airport_name string, row_limit long")
+    found = sorted(tuple(r) for r in answer_requests(mart, requests).collect() if r["item_rank"] or r["total"])
+    kpis = [("total_aircraft_damage", None, 3), ("total_incidents", None, 6)]
+    assert found == [
+        *[(i, *k) for i in (1, 2) for k in kpis],
+        (3, "CROW", 1, 4),
+        (5, "10", 1, None),
+        (5, "11", 2, None),
+        (6, "OTHER FIELD / TX", 1, 5),
+        (7, "2015", None, 15),
+    ]
