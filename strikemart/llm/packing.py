@@ -59,7 +59,7 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     found = rows.mapInArrow(run, f"doc_id {kind}, source string, tokens binary, n_tokens long, before long")
     path = new_work_dir(docs.sparkSession, "tokens")
-    found.withColumn("part", F.spark_partition_id()).write.option("compression", "zstd").parquet(path)
+    found.withColumn("part", F.spark_partition_id()).write.option("compression", "lz4").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
