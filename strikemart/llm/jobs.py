@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strikemart.llm import bpe, exact_duplicates, fingerprints, languages, near_duplicates, packing, quality, secrets, toxicity
@@ -45,8 +47,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """All documents packed into training sequences with the vocabulary in `tokenizers` (default: $TOKENIZER_DIR)."""
-    return packing.pack(documents(spark, folder), _vocabulary("byte_bpe_50k.json", tokenizers))
+    """All documents packed into training sequences with the vocabulary in `tokenizers` (default: $TOKENIZER_DIR).
+
+    In place of its ids, each piece has ids_crc32, the checksum of them as little-endian 32-bit numbers.
+    """
+
+    def checksums(ids):
+        ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
+        return pa.array([crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+
+    return packing.pack(documents(spark, folder), _vocabulary("byte_bpe_50k.json", tokenizers), column="ids_crc32 long", of_ids=checksums)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

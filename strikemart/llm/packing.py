@@ -16,12 +16,14 @@ last sequence of a window needs padding.
 from __future__ import annotations
 
 from collections import defaultdict
-from zlib import crc32
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from strikemart.llm.bpe import load
 from strikemart.llm.texts import ROWS_AT_ONCE, stored, text_or_empty
@@ -89,49 +91,55 @@ def windows(tokens: DataFrame, shares: DataFrame | None = None) -> DataFrame:
     )
 
 
-def pack(docs: DataFrame, vocabulary: str, shares: DataFrame | None = None) -> DataFrame:
+def pack(
+    docs: DataFrame,
+    vocabulary: str,
+    shares: DataFrame | None = None,
+    column: str = "ids array<int>",
+    of_ids: Callable[[pa.ListArray], pa.Array] = lambda ids: ids,
+) -> DataFrame:
     """All documents cut into pieces of packed sequences.
 
-    Per piece: doc_id, start (tokens of the document before it), length,
-    ids_crc32 (of its ids as little-endian 32-bit numbers), doc_tokens,
-    sequence_id and offset (its place in the sequence). A null or empty text is
-    its end token alone; repeated rows are packed each.
+    Per piece: doc_id, start (tokens of the document before it), length, ids
+    (array<int>, its token ids), doc_tokens, sequence_id and offset (its place
+    in the sequence). The ids of a sequence's pieces, joined up by offset, are
+    the training sequence. A null or empty text is its end token alone; repeated
+    rows are packed each.
+
+    `of_ids` may turn the ids into another `column` (name and type) inside the
+    task that made them, for readers who need no ids.
     """
     spark = docs.sparkSession
     tokens = tokenised(docs, vocabulary)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = windows(tokens, shares)
     dealt = placed.repartitionById(n, F.pmod("window", F.lit(n)).cast("int")).sortWithinPartitions("window", "source", "queue_end")
+    kind = dict(docs.dtypes)["doc_id"]
+    out = StructType.fromDDL(f"doc_id {kind}, start long, length long, {column}, doc_tokens long, sequence_id long, offset long")
 
     def run(batches):
+        types = to_arrow_schema(out)
         now, at = None, 0
         for batch in batches:
-            made = []
-            for window, ids, i, count in zip(*(batch.column(c).to_pylist() for c in ("window", "tokens", "doc_id", "n_tokens"))):
-                if window != now:
-                    now, at = window, 0
-                ids = np.frombuffer(ids, np.uint16 if len(ids) == 2 * count else np.uint32).astype("<u4")
-                start = 0
-                while start < count:
-                    sequence, offset = divmod(at, LENGTH)
-                    length = min(LENGTH - offset, count - start)
-                    # A window has far fewer than 2**24 sequences, so ids of different windows never meet.
-                    made.append((i, start, length, crc32(ids[start : start + length]), count, (window << 24) + sequence, offset))
-                    start, at = start + length, at + length
-            if made:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), types)], names=names)
-
-    kind = dict(docs.dtypes)["doc_id"]
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    types = [None, *[pa.int64()] * 6]
-    schema = f"doc_id {kind}, " + ", ".join(f"{c} long" for c in names[1:])
-    types[0] = _arrow_type(schema)
-    return dealt.mapInArrow(run, schema)
-
-
-def _arrow_type(schema: str) -> pa.DataType:
-    """The Arrow type of the first column of a schema."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    return to_arrow_schema(StructType.fromDDL(schema)).types[0]
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                ids, made = [], []
+                for row, (window, binary, count) in enumerate(zip(*(part.column(c).to_pylist() for c in ("window", "tokens", "n_tokens")))):
+                    if window != now:
+                        now, at = window, 0
+                    ids.append(np.frombuffer(binary, np.uint16 if len(binary) == 2 * count else np.uint32).astype(np.int32))
+                    start = 0
+                    while start < count:
+                        sequence, offset = divmod(at, LENGTH)
+                        length = min(LENGTH - offset, count - start)
+                        # A window has far fewer than 2**24 sequences, so ids of different windows never meet.
+                        made.append((row, start, length, count, (window << 24) + sequence, offset))
+                        start, at = start + length, at + length
+                row, start, length, count, sequence, offset = np.array(made, np.int64).T
+                # The pieces follow each other as the tokens do.
+                ends = pa.array(np.append(0, np.cumsum(length)), pa.int32())
+                pieces = of_ids(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))))
+                arrays = [part.column("doc_id").take(pa.array(row)), start, length, pieces, count, sequence, offset]
+                yield pa.RecordBatch.from_arrays([pa.array(a) if isinstance(a, np.ndarray) else a.cast(t) for a, t in zip(arrays, types.types)], names=types.names)
+
+    return dealt.mapInArrow(run, out)
