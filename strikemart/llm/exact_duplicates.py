@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemart.llm.texts import keep_documents, stored, text_or_empty
+from strikemart.llm.texts import one_of_each, stored, text_or_empty
 from strikemart.session import new_work_dir
 
 BUCKET_ENTRIES = 1_000_000
@@ -91,5 +91,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents whose row is kept, all columns unchanged."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    """One row of each group of equal texts, all columns unchanged."""
+    return one_of_each(docs, exact_duplicates(docs).where("kept"), F.sha2(normalised(), 256))

@@ -18,6 +18,7 @@ costs one comparison per member. Links of at least `SIMILARITY` form the classes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from strikemart.llm.components import components
 from strikemart.llm.shingles import mix, shingle_hashes
-from strikemart.llm.texts import map_texts, stored
+from strikemart.llm.texts import map_texts, one_of_each, stored, text_or_empty
 
 SIMILARITY = 0.8
 BANDS = 24
@@ -98,8 +99,8 @@ def band_keys(kept: np.ndarray) -> np.ndarray:
     return key.view(np.int64) if len(kept) else kept.view(np.int64)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, digest of its whole signature, bands (array<long>) and cells (array<int>, 32-bit hashes)."""
+def sketch(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per document: the `keep` columns, digest of its whole signature, bands (array<long>) and cells (array<int>, 32-bit hashes)."""
 
     def run(texts, _):
         cells = [weighted_cells(t) for t in texts]
@@ -107,7 +108,7 @@ def sketch(docs: DataFrame) -> DataFrame:
         small = [np.unique((c >> np.uint64(32)).astype(np.uint32)).view(np.int32) for c in cells]
         return [xxh3_128_digest(k.tobytes()) for k in kept], [band_keys(k) for k in kept], small
 
-    return map_texts(docs, run, "digest binary, bands array<long>, cells array<int>")
+    return map_texts(docs, run, "digest binary, bands array<long>, cells array<int>", keep)
 
 
 def _similar(pairs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -178,7 +179,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     without doc_id count as one document each and share a class only with
     documents that have the same signature. Repeated rows are all returned.
     """
-    sketches = stored(sketch(docs), "sketches")
+    return _classified(docs, ["doc_id"])
+
+
+def _classified(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The `keep` columns of every document, doc_id among them, with class_id and links."""
+    sketches = stored(sketch(docs, keep), "sketches")
     # Documents with equal signatures are one node from here on, named by the smallest doc_id.
     nodes = stored(sketches.groupBy("digest", "bands").agg(F.min("doc_id").alias("node")), "nodes")
     banded = nodes.where("node is not null").select("node", F.explode("bands").alias("band"))
@@ -218,12 +224,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(ends, "node", "left")
         .select("digest", F.coalesce("component", "node").alias("class_id"), F.coalesce("links", F.lit(0).cast("long")).alias("links"))
     )
-    return sketches.select("doc_id", "digest").join(known, "digest").select("doc_id", "class_id", "links")
+    return sketches.select(*keep, "digest").join(known, "digest").select(*keep, "class_id", "links")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: of each class the one with the smallest doc_id stays."""
-    from strikemart.llm.texts import keep_documents
+    """One row of each class of near-duplicates, the one with the smallest doc_id, all columns unchanged.
 
-    found = near_duplicates(docs)
-    return keep_documents(docs, found.where("doc_id <=> class_id"))
+    Rows are told apart by numbers of their own, so null or repeated doc_ids never
+    mix up classes. A row without doc_id stays only if no other of its class has one.
+    """
+    text_sha256 = F.sha2(text_or_empty(), 256)
+    # The numbers are written with the sketches and never made again.
+    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("id"), text_sha256.alias("text_sha256"), "text")
+    found = _classified(rows, ["doc_id", "id", "text_sha256"])
+    first = found.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_sha256")).alias("first"))
+    return one_of_each(docs, first.select(F.col("first.id").alias("doc_id"), "first.text_sha256"), text_sha256)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strikemart.llm.samples import held_out, per_class, with_texts
-from strikemart.llm.texts import keep_documents, map_texts
+from strikemart.llm.texts import map_texts, where_text
 
 # Labelled documents per class that the classifier is fitted on, about.
 SAMPLE_ROWS = 4000
@@ -117,4 +117,5 @@ def score(docs: DataFrame, model: Discriminant) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier predicts to be good, all columns unchanged."""
-    return keep_documents(docs, score(docs, learn(docs, labels)).where("predicted = 1"))
+    model = learn(docs, labels)
+    return where_text(docs, lambda texts: model.probability(np.array([statistics(t) for t in texts])) >= 0.5)

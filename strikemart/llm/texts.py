@@ -80,7 +80,26 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in `kept` (one column, doc_id; null matches null), all columns unchanged."""
-    ids = kept.select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__kept"]), "left_semi")
+def where_text(docs: DataFrame, accepts: Callable[[list[str]], Sequence[bool]]) -> DataFrame:
+    """The rows whose text (null as empty) is accepted, each judged by itself, all columns unchanged."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                yield part.filter(pa.array(accepts([t or "" for t in part.column(place).to_pylist()]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def one_of_each(docs: DataFrame, kept: DataFrame, text_sha256: Column) -> DataFrame:
+    """One row for each (doc_id, text_sha256) of `kept`, all columns unchanged.
+
+    `text_sha256` is the hexadecimal digest of a row's text. A null doc_id
+    matches null; of rows with the same doc_id and digest one stays.
+    """
+    # Digests have one length, and a null doc_id adds nothing, so different rows never share a key.
+    key = lambda digest: F.concat_ws(":", digest, F.col("doc_id").cast("string")).alias("__row")
+    chosen = docs.select("*", key(text_sha256)).join(kept.select(key(F.col("text_sha256"))), "__row", "left_semi")
+    return chosen.dropDuplicates(["__row"]).select(*docs.columns)
