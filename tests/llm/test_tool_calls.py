@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from strikemart.llm.tool_calls import canonical, link_tool_calls, problem
+from strikemart.llm.tool_calls import canonical, depths, link_tool_calls, problem
 
 
 def test_calls_meet_results_in_order(spark):
@@ -37,3 +37,23 @@ def test_schema_rules():
     assert problem({"n": [3]}, schema) == "arguments.n[0]: not an accepted value"
     assert problem({"n": [], "m": 1}, schema) == "arguments.m: unknown"
     assert canonical({"b": 1, "a": [True, None]}) == '{"a":[true,null],"b":1}'
+
+
+def test_more_schema_rules():
+    schema = {
+        "$defs": {"code": {"type": "string", "pattern": "^[a-z]+$", "maxLength": 3}},
+        "properties": {"a": {"type": ["string", "null"]}, "b": {"$ref": "#/$defs/code"}, "c": {"anyOf": [{"const": 1}, {"type": "array", "minItems": 1}]}},
+    }
+    assert problem({"a": None, "b": "abc", "c": [0]}, schema) is None
+    assert problem({"c": 1.0}, schema) is None
+    for wrong in ({"a": 1}, {"b": "abcd"}, {"b": "A"}, {"c": True}, {"c": []}):
+        assert problem(wrong, schema).startswith("arguments.")
+    assert problem({}, {"unevaluatedProperties": False}) == "schema: unevaluatedProperties is not supported"
+    assert problem({}, {"$ref": "#"}).startswith("schema:") and problem({}, {"type": "text"}) == "schema: malformed"
+
+
+def test_a_call_comes_after_all_it_needs(spark):
+    links = [("a", None), ("b", "a"), ("c", "b"), ("d", "a"), ("d", "c"), ("e", "d"), ("f", "e"), ("f", "a"), ("x", "y"), ("y", "x"), ("z", "x"), ("z", "a"), ("w", "z")]
+    rows = spark.createDataFrame([(1, *link) for link in links], "conv_id long, call_id string, after string")
+    found = {r["call_id"]: r["level"] for r in depths(rows).collect()}
+    assert found == {"a": 0, "b": 1, "c": 2, "d": 3, "e": 4, "f": 5, "x": None, "y": None, "z": None, "w": None}
