@@ -78,6 +78,10 @@ def windows(tokens: DataFrame, shares: DataFrame | None = None) -> DataFrame:
     if shares is None:
         share = totals.groupBy("source").agg(F.sum("n").alias("n"))
         shares = share.crossJoin(share.agg(F.sum("n").alias("total"))).select("source", (F.col("n") / F.col("total")).alias("share"))
+    else:
+        shares = shares.select(F.coalesce("source", F.lit("")).alias("source"), "share")
+        if missing := totals.join(shares.where("share > 0"), "source", "left_anti").select("source").distinct().limit(10).collect():
+            raise ValueError(f"no share for the sources {sorted(r[0] for r in missing)}")
     # Written first, so that its size is known and the tokens are not shuffled for it while it is small.
     placed = tokens.join(stored(base.join(shares, "source"), "queues"), ["source", "part"])
     end = F.col("base") + F.col("before") + F.col("n_tokens")
