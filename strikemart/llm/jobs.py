@@ -8,7 +8,7 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from strikemart.llm import bpe, exact_duplicates, fingerprints, languages, near_duplicates, packing, quality, secrets, toxicity
+from strikemart.llm import bpe, exact_duplicates, fingerprints, languages, near_duplicates, packing, pieces, quality, secrets, toxicity
 from strikemart.llm.texts import documents
 
 
@@ -25,6 +25,11 @@ def tokenizer_round_trip(spark: SparkSession, folder: str, tokenizers: str | Non
     return bpe.round_trip(documents(spark, folder), _vocabulary("byte_bpe_multi_50k.tiktoken", tokenizers))
 
 
+def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encodes and decodes every document with the SentencePiece vocabulary in `tokenizers` (default: $TOKENIZER_DIR)."""
+    return pieces.round_trip(documents(spark, folder), _vocabulary("piece_bpe_32k.model", tokenizers))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return fingerprints.edit_robustness(documents(spark, folder))
