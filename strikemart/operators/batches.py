@@ -64,6 +64,11 @@ def pending_batches(log: DataFrame, statuses: list[str] | None = None) -> DataFr
     )
 
 
+def interrupted_loads(log: DataFrame) -> DataFrame:
+    """Batches whose current status says that they are being loaded; before a load starts, these were left by a killed one."""
+    return current_status(log).where(F.col("process_status") == model.ANALYTIC_RUNNING)
+
+
 def status_events(
     log: DataFrame, batches: DataFrame, status: str | None, event_time: dt.datetime | F.Column
 ) -> DataFrame:

@@ -66,22 +66,25 @@ def _grouping_id(columns: list[str], grouped: set[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in grouped)
 
 
-def all_dimension_members(staged: DataFrame) -> DataFrame:
+def all_dimension_members(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The members of all eleven dimensions in one aggregation (grouping sets).
 
     One scan of the attribute columns; every row feeds each grouping set, and
     partial aggregation on every task collapses the rows to distinct members
     before the (small) shuffle. The `_set` column tells the dimensions apart.
+    With `by`, the members are those of each value of these columns, which lead
+    the result.
     """
     specs = [model.DATE_DIMENSION] + model.DIMENSIONS
     columns: list[str] = []
     for spec in specs:
         columns += [a for a in spec.attributes if a not in columns]
     rows = staged.select(
-        *[c for c in columns if c != "full_date"], safe_date(*model.DATE_PARTS).alias("full_date")
+        *by, *[c for c in columns if c != "full_date"], safe_date(*model.DATE_PARTS).alias("full_date")
     )
-    sets = [list(spec.attributes) for spec in specs]
-    return rows.groupingSets(sets, *columns).agg(F.grouping_id().alias("_set"))
+    # Columns of every set come first, so that they leave the grouping ids as they are.
+    sets = [[*by, *spec.attributes] for spec in specs]
+    return rows.groupingSets(sets, *by, *columns).agg(F.grouping_id().alias("_set"))
 
 
 def split_dimension_members(members: DataFrame) -> dict[str, DataFrame]:

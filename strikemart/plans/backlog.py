@@ -40,11 +40,17 @@ def load_backlog(
     pending batch first, then ANALYTIC or FAILED_ANALYTIC once its rows are in.
     All new rows are computed first, then dimension members are appended before
     any fact. If that fails, all pending batches are marked FAILED_ANALYTIC, so
-    the next run tries them again, and the error is raised. A replay finds no
+    the next run tries them again, and the error is raised. A run that was
+    killed leaves its batches running; only one run at a time loads a mart, so
+    they are marked as failed here and loaded with the others. A replay finds no
     pending passing batch and adds nothing.
     """
     spark = raw.sparkSession
     log = _read_log(spark, log_path)
+    killed = storage.materialize(batches.status_events(log, batches.interrupted_loads(log), model.FAILED_ANALYTIC, run_time))
+    if not killed.isEmpty():
+        storage.append_rows(killed, log_path)
+        log = _read_log(spark, log_path)
     pending = storage.materialize(batches.pending_batches(log))
     n_pending = pending.count()
     if n_pending == 0:

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from strikemart import model
 from strikemart.functions.keys import surrogate_key
-from strikemart.operators import batches, dimensions, facts, incremental, profiling, quality, reports
+from strikemart.operators import batches, dimensions, facts, history, incremental, profiling, quality, reports
 from strikemart.operators.staging import clean_columns, publish_staged_view, stage_incidents
-from strikemart.plans import backlog, refresh
+from strikemart.plans import backlog, refresh, replacement
 from strikemart.plans import mart as marts
 from strikemart.plans import requests as report_queue
 from strikemart.sources import landing
 from strikemart.sources import storage, tables
 from strikemart.session import new_work_dir
-from strikemart.streaming import ingest
+from strikemart.streaming import counts, ingest
 
 STAGED_VIEW = "staged_strikes"
 
@@ -402,13 +402,13 @@ def _log_copy(spark: SparkSession, folder: str, path: str) -> DataFrame:
 def batch_register(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Register every loaded batch as PENDING; returns one row per batch and file.
 
-    Batches that the log under `out_folder` does not hold as PENDING yet are
-    appended to it as events of their load time, so they show up as waiting.
+    The log under `out_folder` is the one that status changes go to. Batches
+    that it never held as PENDING are appended as events of their load time.
     """
     rows = storage.materialize(batches.register_batches(_raw(spark, folder)))
     out_folder = out_folder or new_work_dir(spark, "batch-log")
     path = f"{out_folder}/batch_log"
-    log = storage.create_table_if_absent(spark, path, model.BATCH_LOG_SCHEMA)
+    log = _log_copy(spark, folder, path)
     known = log.where(F.col("process_status") == model.PENDING).select("batch_id", "source_file_name", "ingestion_timestamp")
     new = rows.join(known, known.columns, "left_anti")
     last = log.agg(F.max("event_id")).first()[0] or 0
@@ -616,3 +616,63 @@ def stream_ingest(spark: SparkSession, folder: str, work_folder: str | None = No
     lines = ingest.table_lines(spark, folder, refresh.LANDING_FOLDER)
     ingest.start_stream_ingest(lines, targets, refresh.default_run_time(tables.landed_files(spark, folder), raw)).awaitTermination()
     return ingest.streamed_facts(spark, targets)
+
+
+def live_monthly_counts(spark: SparkSession, folder: str, work_folder: str | None = None) -> DataFrame:
+    """Incidents per month and airport, counted as a stream of the raw table's files; a later run counts only new files."""
+    work = work_folder or new_work_dir(spark, "live-counts")
+    # As a pattern, the path may name one file as well as a folder of files.
+    reports_read = spark.readStream.schema(model.RAW_SCHEMA).parquet(f"{tables.table_path(folder, tables.RAW_TABLE)}*")
+    counts.start_monthly_counts(reports_read, work).awaitTermination()
+    return counts.read_monthly_counts(spark, work)
+
+
+# -- looking back ------------------------------------------------------------------------------
+
+
+def _with_codes(mart: marts.Mart) -> DataFrame:
+    """Each fact's record_id, incident_date and the code and attributes of its airport."""
+    fact = mart.fact.select("record_id", "incident_date", "airport_id", "species_id")
+    named = history.with_members(fact, mart.dims["dim_airport"], "airport_id", ["airport_id", *history.AIRPORT_ATTRIBUTES], "_")
+    return named.select("record_id", "incident_date", "species_id", F.col("_airport_id").alias("airport_code"), *[F.col(f"_{a}").alias(a) for a in history.AIRPORT_ATTRIBUTES])
+
+
+def airport_as_of_incident(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Each incident's airport as last reported by its day.
+
+    The periods in which an airport's name, state and region hold are stored as
+    `airport_periods` under `out_folder`, and serve incidents of any date.
+    """
+    reported = storage.materialize(_with_codes(_history(spark, folder)).drop("species_id"))
+    periods = history.attribute_periods(reported, "airport_code", "incident_date", "record_id", history.AIRPORT_ATTRIBUTES)
+    periods = storage.replace_table(periods, f"{out_folder or new_work_dir(spark, 'airport-periods')}/airport_periods")
+    return history.airport_as_of_incident(reported, periods)
+
+
+def repeat_strikes(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """For each incident, the strikes at its airport in the days before, and those by the same species."""
+    mart = _history(spark, folder)
+    coded = history.with_members(_with_codes(mart), mart.dims["dim_species"], "species_id", ["species_id"], "_")
+    return history.repeat_strikes(coded.select("record_id", "incident_date", "airport_code", F.col("_species_id").alias("species_code")), days)
+
+
+def refresh_changes(spark: SparkSession, folder: str, new: str | None = None, old: str | None = None) -> DataFrame:
+    """Facts added, removed and changed from the mart of batch `old` to that of `new` (default: the newest two that pass all checks)."""
+    raw = _raw(spark, folder)
+    if new is None or old is None:
+        passing = marts.loadable_batches(stage_incidents(raw))
+        new = new or passing.agg(F.max("batch_id")).first()[0]
+        old = old or passing.where(F.col("batch_id") < F.lit(new)).agg(F.max("batch_id")).first()[0]
+    versions = [facts.fact_build(stage_incidents(raw.where(F.col("batch_id") == F.lit(b)))) for b in (old, new)]
+    return history.fact_changes(*versions)
+
+
+def batch_replace(spark: SparkSession, folder: str, batch_id: str, rows: DataFrame, work_folder: str | None = None) -> DataFrame:
+    """Replace the raw rows of one batch by `rows` and bring the accumulated mart in line; returns its facts.
+
+    The first run under `work_folder` stores the raw table and its mart there.
+    """
+    work = work_folder or new_work_dir(spark, "replacement")
+    if storage.current_version(spark, f"{work}/{replacement.MART}") is None:
+        replacement.store_history(_raw(spark, folder), work)
+    return replacement.replace_batch(spark, work, batch_id, rows).fact.select(*model.FACT_COLUMNS)

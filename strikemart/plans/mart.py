@@ -152,16 +152,21 @@ def require_unique_ids(tables: dict[str, DataFrame]) -> None:
 
 
 def write_dimensions_and_fact(staged_rows: DataFrame, fact: DataFrame, folder: str) -> Mart:
+    """Store a mart as a new version of `folder`; all dimension members come from one grouping-sets aggregation."""
+    return write_members_and_fact(dimensions.all_dimension_members(staged_rows), fact, folder)
+
+
+def write_members_and_fact(members: DataFrame, fact: DataFrame, folder: str) -> Mart:
     """Store a mart as a new version of `folder`, which becomes current when all of it is written.
 
-    All dimension members come from one grouping-sets aggregation, which is
-    checkpointed (it is small: one row per member). The fact is written once.
-    A failure at any point leaves the version before it, dimensions and fact
-    together, as the current one.
+    `members` are rows of `all_dimension_members`; they are checkpointed (one
+    small row per member). The fact is written once. A failure at any point
+    leaves the version before it, dimensions and fact together, as the current
+    one.
     """
-    spark = staged_rows.sparkSession
+    spark = fact.sparkSession
     version = storage.new_version(folder)
-    members = storage.materialize(dimensions.all_dimension_members(staged_rows))
+    members = storage.materialize(members)
     tables = dimensions.split_dimension_members(members)
     require_unique_ids(tables)
     for name, df in tables.items():

@@ -333,6 +333,39 @@ SQL["airport_options"] = HISTORY + """
 SELECT DISTINCT airport_name FROM dim_airport WHERE airport_name IS NOT NULL AND airport_name <> 'UNKNOWN'
 ORDER BY airport_name"""
 
+_CODED = """, coded AS (
+  SELECT f.record_id, f.incident_date, a.airport_id AS code, a.airport_name, a.state, a.faa_region, s.species_id AS species
+  FROM fact f JOIN dim_airport a ON a.id = f.airport_id JOIN dim_species s ON s.id = f.species_id)
+"""
+SQL["airport_as_of_incident"] = HISTORY + _CODED + "SELECT record_id, code AS airport_id, " + ", ".join(
+    f"""CASE WHEN code = 'UNKNOWN' THEN {c} ELSE coalesce((
+      SELECT max_by(g.{c}, (g.incident_date, g.record_id)) FROM coded g
+      WHERE g.code = f.code AND g.incident_date <= f.incident_date AND g.{c} <> 'UNKNOWN'), 'UNKNOWN') END AS {c}"""
+    for c in ("airport_name", "state", "faa_region")
+) + " FROM coded f"
+SQL["repeat_strikes"] = HISTORY + _CODED + """
+SELECT a.record_id, count(b.record_id)::BIGINT AS earlier_strikes,
+  (count(b.record_id) FILTER (WHERE b.species = a.species AND a.species <> 'UNKNOWN'))::BIGINT AS earlier_same_species,
+  max_by(b.record_id, (b.incident_date, b.record_id)) AS last_record_id,
+  min(a.incident_date - b.incident_date)::BIGINT AS days_since_last
+FROM coded a LEFT JOIN coded b ON b.code = a.code AND a.code <> 'UNKNOWN' AND b.incident_date BETWEEN a.incident_date - 7 AND a.incident_date
+  AND (b.incident_date < a.incident_date OR b.record_id < a.record_id)
+GROUP BY a.record_id"""
+
+_COMPARED = [c for c in model.FACT_COLUMNS if c not in ("record_id", "batch_id")]
+SQL["refresh_changes"] = HISTORY + f""",
+new AS (SELECT * FROM fact_rows WHERE batch_id = (SELECT max(batch_id) FROM passing)),
+old AS (SELECT * FROM fact_rows WHERE batch_id = (SELECT max(batch_id) FROM passing WHERE batch_id < (SELECT max(batch_id) FROM passing))),
+compared AS (
+  SELECT coalesce(new.record_id, old.record_id) AS record_id,
+    CASE WHEN old.batch_id IS NULL THEN 'added' WHEN new.batch_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    concat_ws(', ', {", ".join(f"CASE WHEN new.{c} IS DISTINCT FROM old.{c} THEN '{c}' END" for c in _COMPARED)}) AS names
+  FROM new FULL JOIN old ON new.record_id = old.record_id)
+SELECT record_id, change, CASE WHEN change = 'changed' THEN names END AS changed_columns FROM compared WHERE names <> ''"""
+SQL["live_monthly_counts"] = f"""
+SELECT date_trunc('month', {SAFE_DATE})::DATE AS month, airport_id, count(DISTINCT record_id)::BIGINT AS total_incidents
+FROM ({STAGED}) WHERE record_id IS NOT NULL AND {COMPLETE} AND {SAFE_DATE} IS NOT NULL GROUP BY ALL"""
+
 _RAW_COLS = [n for n, _ in model.RAW_REPORT_COLUMNS] + [n for n, _ in model.LINEAGE_COLUMNS]
 SQL["table_summary"] = " UNION ALL ".join(
     f"SELECT {i + 1}::BIGINT AS position, '{c}' AS column_name, "

@@ -52,13 +52,15 @@ def read_raw_with_appends(spark: SparkSession, base_paths: list[str], raw_folder
     return base.unionByName(storage.read_batches(spark, raw_folder, model.RAW_SCHEMA))
 
 
-def default_run_time(listing: DataFrame, raw: DataFrame) -> dt.datetime:
-    """A run time after every loaded batch and landed file: five minutes past the later of the two,
-    whole seconds, so its batch id is the greatest afterwards."""
-    latest = max(
-        listing.agg(F.max("modified_at")).first()[0],
-        raw.agg(F.max("ingestion_timestamp")).first()[0],
-    )
+def default_run_time(listing: DataFrame, raw: DataFrame, landing_folder: str = LANDING_FOLDER) -> dt.datetime:
+    """Five minutes past the later of the newest landed file and the newest load, in whole seconds.
+
+    The newest landed file is the one that the run loads; subfolders and
+    unfinished files do not count.
+    """
+    landed = landing.latest_file_scan(listing, landing_folder).first()["modified_at"]
+    loaded = raw.agg(F.max("ingestion_timestamp")).first()[0]
+    latest = max(landed, loaded) if loaded else landed
     return (latest + dt.timedelta(minutes=5)).replace(microsecond=0)
 
 
@@ -78,7 +80,7 @@ def scheduled_refresh_run(
     raw_folder = f"{work_folder}/strike_reports"
     listing = tables.landed_files(spark, folder)
     base_raw = tables.raw_reports(spark, folder)
-    t = run_time or default_run_time(listing, base_raw)
+    t = run_time or default_run_time(listing, base_raw, landing_folder)
     batch_id = ingest_latest_landed_file(
         spark, listing, tables.landed_lines(spark, folder), t, raw_folder, landing_folder
     )

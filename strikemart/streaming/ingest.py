@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strikemart import model
-from strikemart.operators import batches
 from strikemart.operators.staging import stage_incidents
 from strikemart.plans import backlog
 from strikemart.plans import mart as marts
@@ -133,7 +132,7 @@ def _take_files(rows: DataFrame, targets: StreamTargets, base_time: dt.datetime,
 
 
 def _log_events(spark: SparkSession, targets: StreamTargets, loaded: DataFrame) -> dt.datetime | None:
-    """Log new raw batches as processed and interrupted loads as failed; returns a time after all events, None for an empty log."""
+    """Log new raw batches as processed; returns a time after all events, None for an empty log."""
     log = storage.create_table_if_absent(spark, targets.log, model.BATCH_LOG_SCHEMA)
     last = log.agg(F.max("event_id")).first()[0] or 0
     new = loaded.join(log.select("batch_id"), "batch_id", "left_anti").select(
@@ -146,11 +145,7 @@ def _log_events(spark: SparkSession, targets: StreamTargets, loaded: DataFrame)
     latest = log.agg(F.max("event_time")).first()[0]
     if latest is None:
         return None
-    # Only this stream loads this mart, so a load that still counts as running was interrupted.
-    interrupted = batches.current_status(log).where(F.col("process_status") == model.ANALYTIC_RUNNING)
-    failed = batches.status_events(log, interrupted, model.FAILED_ANALYTIC, latest + dt.timedelta(seconds=1))
-    storage.append_rows(storage.materialize(failed), targets.log)
-    return latest + dt.timedelta(seconds=2)
+    return latest + dt.timedelta(seconds=1)
 
 
 def load_micro_batch(lines: DataFrame, targets: StreamTargets, base_time: dt.datetime, interval: dt.timedelta) -> None:
