@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from strikemart.llm.components import components
 from strikemart.llm.shingles import mix, shingle_hashes
-from strikemart.llm.texts import map_texts, one_of_each, stored, text_or_empty
+from strikemart.llm.texts import give_back, map_texts, one_of_each, stored, text_or_empty
 
 SIMILARITY = 0.8
 BANDS = 24
@@ -165,6 +165,7 @@ def _links_in_blocks(outside: DataFrame, others: DataFrame) -> DataFrame:
                 x, y = a.field("node").to_numpy()[i], b.field("node").to_numpy()[j]
                 links.update(zip(np.minimum(x, y).tolist(), np.maximum(x, y).tolist()))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+        give_back()
 
     met = _blocks(outside, "left").join(_blocks(others, "right"), "band").select("left", "right")
     return met.mapInArrow(run, "a long, b long").distinct()

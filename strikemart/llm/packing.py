@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strikemart.llm.bpe import load
-from strikemart.llm.texts import ROWS_AT_ONCE, stored, text_or_empty
+from strikemart.llm.texts import give_back, parts, stored, text_or_empty
 from strikemart.session import new_work_dir
 
 LENGTH = 1024
@@ -48,8 +48,7 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
         kind = np.uint16 if len(bpe.token_bytes) <= 2**16 else np.uint32
         sent = defaultdict(int)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in parts(batch, 2):
                 ids = [np.append(i, END_OF_DOCUMENT).astype(kind) for i in bpe.encode(part.column(2).to_pylist())]
                 before = []
                 for source, i in zip(part.column(1).to_pylist(), ids):
@@ -57,6 +56,7 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
                     sent[source] += len(i)
                 made = [pa.array([i.tobytes() for i in ids], pa.binary()), pa.array([len(i) for i in ids], pa.int64()), pa.array(before, pa.int64())]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *made], names=["doc_id", "source", "tokens", "n_tokens", "before"])
+        give_back()
 
     kind = dict(docs.dtypes)["doc_id"]
     found = rows.mapInArrow(run, f"doc_id {kind}, source string, tokens binary, n_tokens long, before long")
@@ -125,8 +125,7 @@ def pack(
         types = to_arrow_schema(out)
         now, at = None, 0
         for batch in batches:
-            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(first, ROWS_AT_ONCE)
+            for part in parts(batch, batch.schema.get_field_index("tokens")):
                 ids, made = [], []
                 for row, (window, binary, count) in enumerate(zip(*(part.column(c).to_pylist() for c in ("window", "tokens", "n_tokens")))):
                     if window != now:
@@ -145,5 +144,6 @@ def pack(
                 pieces = of_ids(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids))))
                 arrays = [part.column("doc_id").take(pa.array(row)), start, length, pieces, count, sequence, offset]
                 yield pa.RecordBatch.from_arrays([pa.array(a) if isinstance(a, np.ndarray) else a.cast(t) for a, t in zip(arrays, types.types)], names=types.names)
+        give_back()
 
     return dealt.mapInArrow(run, out)

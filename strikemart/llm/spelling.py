@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strikemart.llm.texts import ROWS_AT_ONCE, stored, text_or_empty
+from strikemart.llm.texts import parts, stored, text_or_empty
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 WIDEST_HOLE = 2
@@ -40,8 +40,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
         counts = Counter()
         give = lambda: pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                for text in batch.column(0).slice(start, ROWS_AT_ONCE).to_pylist():
+            for part in parts(batch, 0):
+                for text in part.column(0).to_pylist():
                     counts.update(LETTERS.findall(lower_ascii(text)))
                 if len(counts) > COUNTED_AT_ONCE:
                     yield give()

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from strikemart.session import new_work_dir
 
-# Texts handled at once inside a task; bounds the Python objects alive at any time.
-ROWS_AT_ONCE = 1024
+# Texts handled at once inside a task, and about how many bytes of them; bounds the Python objects alive at any time.
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1024, 4_000_000
 
 
 _held: dict = {}
@@ -27,10 +31,31 @@ def held(name, make: Callable):
     """
     if name not in _held:
         _held.clear()
+        give_back()
         _held[name] = make()
     return _held[name]
 
 
+def give_back() -> None:
+    """Return freed memory to the system, which allocators keep; the JVM and other workers of the executor need it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of bounded size; a text beyond the bound is a slice of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends, start = np.cumsum(sizes), 0
+    while start < batch.num_rows:
+        limit = (ends[start - 1] if start else 0) + BYTES_AT_ONCE
+        end = min(max(int(np.searchsorted(ends, limit, "right")), start + 1), start + ROWS_AT_ONCE)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, a null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
@@ -55,12 +80,12 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(out)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in parts(batch, len(names)):
                 made = fn(part.column(len(names)).to_pylist(), part)
                 arrays = [part.column(i) for i in range(len(names))]
                 arrays += [pa.array(v, types.field(len(names) + i).type) for i, v in enumerate(made)]
                 yield pa.RecordBatch.from_arrays(arrays, names=types.names)
+        give_back()
 
     return rows.mapInArrow(run, out)
 
@@ -86,9 +111,9 @@ def where_text(docs: DataFrame, accepts: Callable[[list[str]], Sequence[bool]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in parts(batch, place):
                 yield part.filter(pa.array(accepts([t or "" for t in part.column(place).to_pylist()]), pa.bool_()))
+        give_back()
 
     return docs.mapInArrow(run, docs.schema)
 
