@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from strikemart.session import new_work_dir
 
 # Texts handled at once inside a task, and about how many bytes of them; bounds the Python objects alive at any time.
-ROWS_AT_ONCE, BYTES_AT_ONCE = 1024, 4_000_000
+ROWS_AT_ONCE, BYTES_AT_ONCE = 1024, 2_000_000
 
 
 _held: dict = {}
