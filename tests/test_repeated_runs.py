@@ -12,9 +12,9 @@ from conftest import folder
 from strikemart import model
 from strikemart.operators import incremental
 from strikemart.operators.staging import stage_incidents
-from strikemart.plans import backlog, jobs
+from strikemart.plans import backlog, jobs, refresh
 from strikemart.plans import mart as marts
-from strikemart.sources import landing, storage
+from strikemart.sources import landing, storage, tables
 from rows import raw_rows
 
 LOADED = "sf0.001"
@@ -59,11 +59,55 @@ def test_status_and_registration_append_to_one_log(spark, tmp_path):
     first = jobs.batch_status(spark, folder(LOADED), out_folder=str(tmp_path)).count()
     again = jobs.batch_status(spark, folder(LOADED), out_folder=str(tmp_path))
     assert again.count() == first + 1
-    new = f"{tmp_path}/new"
-    rows = jobs.batch_register(spark, folder(LOADED), out_folder=new).count()
-    assert jobs.batch_register(spark, folder(LOADED), out_folder=new).count() == rows
-    assert spark.read.parquet(f"{new}/batch_log").count() == rows
-    assert set(_current(spark, f"{new}/batch_log").values()) == {model.PENDING}
+    log = spark.read.parquet(f"{tmp_path}/batch_log")
+    events = {tuple(r) for r in log.collect()}
+    for _ in range(2):
+        jobs.batch_register(spark, folder(LOADED), out_folder=str(tmp_path))
+        after = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/batch_log").collect()}
+        assert events <= after
+        assert {r[1] for r in after if r[4] == model.PENDING} == {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
+
+
+def test_a_killed_backlog_load_is_taken_up_by_the_next(spark, tmp_path, monkeypatch):
+    loaded, waiting = "20240101000000", "20240101000500"
+    raw = raw_rows(spark, [{"record_id": 1}], loaded).unionByName(raw_rows(spark, [{"record_id": 2}], waiting))
+    marts.store_full_history_mart(raw.where(f"batch_id = '{loaded}'"), f"{tmp_path}/mart")
+    now = dt.datetime(2024, 1, 2)
+    events = [(1, loaded, "a.csv", now, model.ANALYTIC, now), (2, waiting, "b.csv", now, model.PROCESSED, now)]
+    spark.createDataFrame(events, model.BATCH_LOG_SCHEMA).write.parquet(f"{tmp_path}/log")
+
+    def killed(*_):
+        raise KeyboardInterrupt
+
+    load = lambda minutes: backlog.load_backlog(raw, f"{tmp_path}/mart", f"{tmp_path}/log", now + dt.timedelta(minutes=minutes))
+    with monkeypatch.context() as m:
+        m.setattr(backlog, "_new_rows", killed)
+        with pytest.raises(KeyboardInterrupt):
+            load(1)
+    assert _current(spark, f"{tmp_path}/log")[waiting] == model.ANALYTIC_RUNNING
+    assert [r["record_id"] for r in load(2).collect()] == [2]
+    assert set(_current(spark, f"{tmp_path}/log").values()) == {model.ANALYTIC}
+    assert load(3).count() == 0
+
+
+def test_the_default_run_time_follows_the_landed_file_that_is_loaded(spark):
+    data = folder(LOADED)
+    assert landing.batch_id_of(refresh.default_run_time(tables.landed_files(spark, data), tables.raw_reports(spark, data))) == "20240304062600"
+
+
+def test_counts_go_on_after_a_restart_and_count_nothing_twice(spark, tmp_path):
+    def land(rows):
+        raw_rows(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/strike_reports.parquet")
+
+    def counted():
+        return {(str(r["month"]), r["airport_id"]): r["total_incidents"] for r in jobs.live_monthly_counts(spark, f"{tmp_path}/in", f"{tmp_path}/work").collect()}
+
+    land([{"record_id": 1}, {"record_id": 1}, {"record_id": None}, {"record_id": 9, "incident_month": 13}])
+    first = {("2015-03-01", "QABC"): 1}
+    assert counted() == first
+    land([{"record_id": 1}, {"record_id": 2, "incident_year": 1990, "airport_id": " "}, {"record_id": 1, "incident_month": 4}])
+    assert counted() == first | {("1990-03-01", "UNKNOWN"): 1, ("2015-04-01", "QABC"): 1}
+    assert counted() == first | {("1990-03-01", "UNKNOWN"): 1, ("2015-04-01", "QABC"): 1}
 
 
 def test_lines_with_an_empty_first_or_a_huge_quoted_field_load(spark):
