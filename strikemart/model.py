@@ -103,6 +103,8 @@ STAGING_RENAMES = {"operator": "operator_name", "airport": "airport_name"}
 # Thirty 0/1 columns: the damage flag and the 29 part flags.
 FLAG_COLUMNS = [n for n, _ in RAW_REPORT_COLUMNS[36:]]
 PART_FLAG_COLUMNS = FLAG_COLUMNS[1:]
+# The 14 parts with both a strike and a damage flag.
+AIRCRAFT_PARTS = [c.removesuffix("_damage") for c in PART_FLAG_COLUMNS if c.endswith("_damage")]
 
 # Descriptive text columns (staging names) that are trimmed and default to UNKNOWN.
 FILL_UNKNOWN_COLUMNS = [

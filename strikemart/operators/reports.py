@@ -231,16 +231,14 @@ def part_damage_by_aircraft_type(fact: DataFrame, dim_aircraft: DataFrame) -> Da
     Facts are added up per aircraft before the join, so only small rows meet
     the dimension. A null flag counts as 0, a part never hit has zero counts.
     """
-    flags = set(model.PART_FLAG_COLUMNS)
-    parts = [c.removesuffix("_strike") for c in model.PART_FLAG_COLUMNS if c.endswith("_strike") and c.replace("_strike", "_damage") in flags]
-    hits = [f"{p}_{kind}" for p in parts for kind in ("strike", "damage")]
+    hits = [f"{p}_{kind}" for p in model.AIRCRAFT_PARTS for kind in ("strike", "damage")]
     per_aircraft = fact.groupBy("aircraft_id").agg(F.count("*").alias("n"), *[F.count_if(F.col(c) == 1).alias(c) for c in hits])
     per_type = (
         per_aircraft.join(dim_aircraft.select(F.col("id").alias("aircraft_id"), "aircraft_type"), "aircraft_id")
         .groupBy("aircraft_type")
         .agg(*[F.sum(c).alias(c) for c in ("n", *hits)])
     )
-    each = F.inline(F.array(*[F.struct(F.lit(p).alias("part"), F.col(f"{p}_strike").alias("strikes"), F.col(f"{p}_damage").alias("damages")) for p in parts]))
+    each = F.inline(F.array(*[F.struct(F.lit(p).alias("part"), F.col(f"{p}_strike").alias("strikes"), F.col(f"{p}_damage").alias("damages")) for p in model.AIRCRAFT_PARTS]))
     rows = per_type.select("aircraft_type", F.col("n").alias("total_incidents"), each)
     return rows.select(
         "aircraft_type", "part", "total_incidents", "strikes", "damages", (F.col("damages") / F.col("total_incidents")).alias("damage_share")
