@@ -10,7 +10,8 @@ fold into one weight per subsequence and new words are scored by table look-up.
 Only whole documents are labelled. A sentence of a toxic document is toxic if it
 has a word that clean documents lack and that the machine of the round before
 finds bad; that word is learned as an insult. In a clean document all sentences
-are clean. A document is judged by its worst words.
+are clean. A document is judged by its worst words. Letters set apart by spaces or
+signs, as in `w o r d` or `w.o.r.d`, are read as a word too.
 """
 
 from __future__ import annotations
@@ -43,11 +44,19 @@ WORDS_AT_ONCE = 10_000
 _SYMBOLS = 64
 _STEPS = [(j, k, DECAY ** (k - 2)) for k in range(2, SPAN) for j in range(1, k)]
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n+")
+_SET_APART = re.compile(r"(?<!\w)[^\W\d_]([\W_]{1,3})[^\W\d_](?:\1[^\W\d_])+(?!\w)")
+_BETWEEN = re.compile(r"[\W_]+")
 
 
 def _symbol_table() -> np.ndarray:
-    """Symbols of the code points below 512: word edge, a to z, accented letters, digits, anything else."""
-    table = np.full(512, _SYMBOLS - 1, np.int64)
+    """Symbols of the code points up to U+FFFF: word edge, a to z, accented letters, digits, anything else.
+
+    Letters of other scripts share the symbols of the Latin ones, neighbours in
+    an alphabet having different ones.
+    """
+    table = np.full(1 << 16, _SYMBOLS - 1, np.int64)
+    for first, end in ((0x100, 0x2000), (0x2E80, 0xD800)):
+        table[first:end] = np.arange(first, end) % 59 + 1
     table[ord(" ")] = 0
     table[97:123] = np.arange(1, 27)
     table[0xDF:0x100] = np.arange(27, 60)
@@ -58,10 +67,16 @@ def _symbol_table() -> np.ndarray:
 _TABLE = _symbol_table()
 
 
+def text_words(text: str) -> set[str]:
+    """The different words of a text in lower case, with those whose letters are set apart."""
+    text = text.lower()
+    return {*text.split(), *(_BETWEEN.sub("", found[0]) for found in _SET_APART.finditer(text))}
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The normalised subsequence vectors of words: (word number, subsequence, value), sorted by word."""
     points = np.frombuffer((" " + "  ".join(words) + " " * SPAN).encode("utf-32-le"), np.uint32)
-    symbol = _TABLE[np.minimum(points, 511)]
+    symbol = _TABLE[np.minimum(points, 0xFFFF)]
     length = np.fromiter(map(len, words), np.int64, len(words)) + 2
     word = np.repeat(np.arange(len(words)), length)
     end = np.repeat(np.cumsum(length), length)
@@ -101,7 +116,7 @@ class Machine:
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """The scores of the `WORST` worst different words of each text, highest first, missing ones as -1."""
-        split = [set(t.lower().split()) for t in texts]
+        split = [text_words(t) for t in texts]
         new = list(set().union(*split).difference(self._known))
         known = self._known
         known.update(zip(new, self.words(new).tolist()))
