@@ -1,23 +1,32 @@
 """Exact deduplication with an extendible-hash index on shared files.
 
-Texts are equal when they are identical after lower-casing A to Z. The index has
-one entry per distinct text. Its key is a 64-bit hash; the leading bits choose a
-slot of a directory. The directory doubles as long as a bucket holds more than
-`BUCKET_ENTRIES` entries, which splits the overfull buckets and leaves the
-others shared by several slots. Each bucket is one range of keys and is written
-by the task that owns it. Entries with the same key are chained and told apart
-by the bytes of their texts, never by the hash alone.
+Texts are equal when they are identical after lower-casing A to Z. Every text
+has a 64-bit hash as its key, whose leading bits choose a slot of a directory.
+The directory doubles as long as a bucket holds more than `BUCKET_ENTRIES` keys,
+which splits the overfull buckets and leaves the others shared by several slots.
+
+The directory sends each document to the bucket that its key belongs to. A
+bucket is one range of keys, and one task owns it. There, documents with the same
+key form a chain and are told apart by the bytes of their texts. The owner writes
+what it found to its file of the index.
+
+A key that holds a large share of all documents is dealt to several tasks. Each
+chains its own documents; then one text from each of them is compared with the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strikemart.llm.texts import one_of_each, stored, text_or_empty
-from strikemart.session import new_work_dir
 
-BUCKET_ENTRIES = 1_000_000
+# Distinct keys that a bucket holds before it is split.
+BUCKET_ENTRIES = 250
+# The directory has at most 2**MAX_DEPTH slots, so that every task can hold it; beyond that, buckets grow.
+MAX_DEPTH = 20
+# Documents of one key that go to one task: this many, or this share of all documents if that is more.
+CHAIN_ROWS, CHAIN_SHARE = 1000, 1e-5
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -34,42 +43,51 @@ def slot(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
-    """The directory (slot, bucket, local_depth) of the entries' keys and its global depth.
+def directory(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
+    """The directory (slot, bucket, local_depth) of distinct keys and its global depth.
 
-    Buckets are split until none is overfull. Entries with one and the same key
-    cannot be split and stay together.
+    Keys are counted once, by their slot in the largest directory. A bucket is a
+    slot that is not overfull, at the first depth where that holds.
     """
-    keys = entries.groupBy("key").agg(F.count("*").alias("n"))
-    depth = 0
-    buckets = keys.agg(F.lit(0).cast("long").alias("prefix"), F.count("*").alias("n")).withColumn("local_depth", F.lit(0))
-    while buckets.where(f"n > {int(bucket_entries)} and local_depth = {depth}").count():
-        depth += 1
-        halves = keys.groupBy(slot(F.col("key"), depth).alias("prefix")).agg(F.count("*").alias("n"))
-        full = buckets.where(f"n > {int(bucket_entries)}").select(F.col("prefix").alias("parent"))
-        split = halves.join(full, F.shiftrightunsigned("prefix", 1) == F.col("parent"), "left_semi").withColumn("local_depth", F.lit(depth))
-        buckets = stored(buckets.where(f"n <= {int(bucket_entries)}").union(split), "directory")
-    free = F.lit(depth) - F.col("local_depth")
+    finest = keys.groupBy(slot(F.col("key"), MAX_DEPTH).alias("finest")).agg(F.count("*").alias("n"))
+    levels = finest.select("n", "finest", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("local_depth"))
+    prefix = F.expr(f"shiftright(finest, {MAX_DEPTH} - local_depth)").alias("prefix")
+    loads = stored(levels.groupBy("local_depth", prefix).agg(F.sum("n").alias("n")), "loads")
+    overfull = F.col("n") > bucket_entries
+    split = loads.where(overfull).select((F.col("local_depth") + 1).alias("local_depth"), F.col("prefix").alias("parent"))
+    halves = loads.withColumn("parent", F.shiftright("prefix", 1)).join(split, ["local_depth", "parent"], "left_semi")
+    settled = loads.where("local_depth = 0").union(halves.select(*loads.columns)).where(~overfull | (F.col("local_depth") == MAX_DEPTH))
+    buckets = stored(settled, "buckets")
+    depth = buckets.agg(F.max("local_depth")).first()[0] or 0
     first = F.expr(f"shiftleft(prefix, {depth} - local_depth)")
     slots = F.sequence(first, first + F.expr(f"shiftleft(1L, {depth} - local_depth)") - 1)
-    return buckets.where("n > 0 or local_depth = 0").select(F.explode(slots).alias("slot"), first.alias("bucket"), (F.lit(depth) - free).alias("local_depth")), depth
+    return buckets.select(F.explode(slots).alias("slot"), first.alias("bucket"), "local_depth"), depth
 
 
 def build_index(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """The index of all distinct texts: bucket, key, text_sha256, keep_id (largest doc_id) and group_size.
+    """The index: bucket, key, part, doc_id, keep_id, group_size, kept and text_sha256 of every document.
 
-    Copies are merged where they are read and only then sent to the owner of
-    their key, so that a text with very many copies burdens no task.
+    `part` is null but for keys that are dealt to several tasks. There, keep_id,
+    group_size and kept hold for that part alone, and `text` has the text of the
+    row that is kept; elsewhere it is null.
     """
     text = normalised()
-    chained = docs.select("doc_id", text.alias("text")).groupBy(F.xxhash64("text").alias("key"), "text")
-    entries = chained.agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = stored(entries.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "entries")
-    slots, depth = directory(entries, bucket_entries)
-    owned = entries.withColumn("slot", slot(F.col("key"), depth)).join(slots.select("slot", "bucket"), "slot").drop("slot")
-    path = new_work_dir(docs.sparkSession, "text-index")
-    owned.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(path)
-    return docs.sparkSession.read.schema(owned.schema).parquet(path)
+    keys = stored(docs.select(F.xxhash64(text).alias("key")).groupBy("key").agg(F.count("*").alias("n")), "keys")
+    slots, depth = directory(keys, bucket_entries)
+    chain = max(CHAIN_ROWS, int((keys.agg(F.sum("n")).first()[0] or 0) * CHAIN_SHARE))
+    # No more than 1 / CHAIN_SHARE keys can have so many documents, so the list is short enough for every task.
+    frequent = keys.where(F.col("n") > chain).select("key", F.ceil(F.col("n") / chain).alias("parts"))
+
+    rows = docs.select("doc_id", text.alias("text")).withColumn("key", F.xxhash64("text"))
+    sent = rows.withColumn("slot", slot(F.col("key"), depth)).join(F.broadcast(slots.select("slot", "bucket")), "slot")
+    sent = sent.join(F.broadcast(frequent), "key", "left").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    owned = sent.select("bucket", "part", "key", "text", "doc_id").repartition("bucket", "part")
+    order = Window.partitionBy("bucket", "part", "key", "text").orderBy(F.desc_nulls_last("doc_id"))
+    equal = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chained = owned.select(
+        "*", F.first("doc_id").over(equal).alias("keep_id"), F.count("*").over(equal).alias("group_size"), (F.row_number().over(order) == 1).alias("kept")
+    )
+    return stored(chained.withColumn("text_sha256", F.sha2("text", 256)).withColumn("text", F.when(F.expr("part is not null and kept"), F.col("text"))), "text-index")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -80,13 +98,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     and text is returned each time and kept once. A null text counts as empty.
     """
     index = build_index(docs)
-    text = normalised()
-    rows = docs.select("doc_id", text.alias("text")).select("doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
-    counted = rows.groupBy("doc_id", "key", "text_sha256").agg(F.count("*").cast("int").alias("repeats"))
-    found = counted.join(index, ["key", "text_sha256"])
-    nth = F.explode(F.sequence(F.lit(1), "repeats")).alias("nth")
-    return found.select("doc_id", "keep_id", "group_size", "text_sha256", nth).select(
-        "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id and nth = 1").alias("kept"), "text_sha256"
+    # The texts of the frequent keys, one from each part, compared byte by byte.
+    whole = index.where("text is not null").groupBy("key", "text").agg(F.max("keep_id").alias("last"), F.sum("group_size").alias("size"))
+    whole = whole.select("key", F.sha2("text", 256).alias("text_sha256"), "last", "size")
+    return index.drop("text").join(F.broadcast(whole), ["key", "text_sha256"], "left").select(
+        "doc_id",
+        F.when(F.col("size").isNull(), F.col("keep_id")).otherwise(F.col("last")).alias("keep_id"),
+        F.coalesce("size", "group_size").alias("group_size"),
+        F.expr("kept and (size is null or doc_id <=> last)").alias("kept"),
+        "text_sha256",
     )
 
 
