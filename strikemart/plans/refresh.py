@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strikemart import model
 from strikemart.plans import mart as marts
-from strikemart.sources import landing, storage, tables
+from strikemart.sources import json_files, landing, storage, tables
 
 LANDING_FOLDER = "/landing/strikes"
 
@@ -24,10 +24,15 @@ def ingest_landed_file(
     """Parse one landed file's lines, stamp them as batch `run_time` and append them to the raw table.
 
     The raw table is partitioned by batch_id; the rows are appended and never
-    deduplicated. Returns the new batch id.
+    deduplicated. A file named `.json` or `.jsonl` holds JSON lines; its batch also
+    has the column `other_fields`. Returns the new batch id.
     """
     batch_id = landing.batch_id_of(run_time)
-    rows = landing.stamp_batch(landing.parse_csv_lines(lines, mode=mode), batch_id, file_name, run_time)
+    if file_name.endswith((".json", ".jsonl")):
+        parsed, keep = json_files.parse_json_lines(lines, mode=mode), (json_files.OTHER_FIELDS,)
+    else:
+        parsed, keep = landing.parse_csv_lines(lines, mode=mode), ()
+    rows = landing.stamp_batch(parsed, batch_id, file_name, run_time, keep)
     storage.append_rows(rows, raw_folder, partition_by=["batch_id"])
     return batch_id
 

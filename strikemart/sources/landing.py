@@ -156,10 +156,13 @@ def parse_csv_lines(
     return checked.select(*[f.name for f in schema.fields])
 
 
-def stamp_batch(rows: DataFrame, batch_id: str, source_file_name: str, ingestion_timestamp) -> DataFrame:
-    """Raw rows with the three lineage columns of one load."""
+def stamp_batch(
+    rows: DataFrame, batch_id: str, source_file_name: str, ingestion_timestamp, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Raw rows with the three lineage columns of one load, and the `keep` columns beyond those of a report."""
     return rows.select(
         *[F.col(n) for n, _ in model.RAW_REPORT_COLUMNS],
+        *keep,
         F.lit(batch_id).alias("batch_id"),
         F.lit(source_file_name).alias("source_file_name"),
         F.lit(ingestion_timestamp).cast("timestamp").alias("ingestion_timestamp"),
