@@ -64,10 +64,12 @@ def first_version(rows: DataFrame, key: str = "record_id", order: str = "batch_i
 
     A single shuffle on the key; the window keeps the row without collecting
     any group. Keys are high-cardinality incident numbers, so no task holds a
-    hot group.
+    hot group. The first row is the one with none before it: for a row number
+    Spark would also sort the rows of every input file before the shuffle, which
+    drops few of them and spills most.
     """
     w = Window.partitionBy(key).orderBy(F.col(order).asc())
-    return rows.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
+    return rows.withColumn("_before", F.lag(F.lit(True)).over(w)).where("_before IS NULL").drop("_before")
 
 
 # -- join-based key lookups ---------------------------------------------------------

@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from strikemart import model
 from strikemart.operators import batches, dimensions, facts, incremental, quality
@@ -96,6 +95,5 @@ def _new_rows(staged: DataFrame, verdicts: DataFrame, pending: DataFrame, stored
     order = pending.select("batch_id", "load_order")
     candidates = facts.fact_build(staged_ok, fail_on_impossible_date=False).join(order, "batch_id")
     unseen = incremental.fact_append_new(candidates, stored.fact)
-    w = Window.partitionBy("record_id").orderBy("load_order")
-    first = unseen.withColumn("_first", F.row_number().over(w)).where("_first = 1")
+    first = facts.first_version(unseen, order="load_order")
     return members, storage.materialize(first.select(*model.FACT_COLUMNS))

@@ -29,6 +29,17 @@ def build_session(master: str | None = None, app_name: str = "strikemart", **ext
     return builder.getOrCreate()
 
 
+def split_long_methods(spark: SparkSession) -> None:
+    """Let Spark split the code that it generates for wide rows, unless the session has its own limit.
+
+    The JVM never compiles a method of more than 8000 bytes. Spark's default
+    limit is far above that, so rows of many columns would be interpreted.
+    """
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(limit) == "65535":
+        spark.conf.set(limit, "8000")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
