@@ -89,19 +89,22 @@ def ignored_corrections(staged: DataFrame) -> DataFrame:
     `staged` holds the rows of passing batches, in which a record id occurs
     once. The loaded row of an incident is the first one with a valid date;
     each later row is compared with it, column by column. One shuffle on the
-    record id; a window carries the loaded row along. Returns record_id,
+    record id, in which every row is held once: rows with a valid date come
+    first, so a window finds the loaded row at the top. Returns record_id,
     batch_id, column_name, loaded_batch_id, loaded_value, resent_value.
     """
     compared = [c for c in staged.columns if c not in ("record_id", "batch_id")]
-    before = Window.partitionBy("record_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    dated = F.when(safe_date(*model.DATE_PARTS).isNotNull(), F.struct("batch_id", *compared))
-    resent = staged.withColumn("loaded", F.first(dated, ignorenulls=True).over(before)).where("loaded IS NOT NULL")
+    dated = safe_date(*model.DATE_PARTS).isNotNull().alias("dated")
+    sent = staged.select("record_id", "batch_id", dated, F.struct("batch_id", *compared).alias("sent"))
+    top = Window.partitionBy("record_id").orderBy(F.desc("dated"), "batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    resent = sent.select("*", F.first("sent").over(top).alias("loaded"), F.first("dated").over(top).alias("any_dated"))
+    resent = resent.where("any_dated AND batch_id > loaded.batch_id")
     types = dict(staged.dtypes)
 
     def change(c: str) -> F.Column:
-        old, new = (plain_decimal(v) if types[c] == "double" else v.cast("string") for v in (F.col(f"loaded.{c}"), F.col(c)))
+        old, new = (plain_decimal(v) if types[c] == "double" else v.cast("string") for v in (F.col(f"loaded.{c}"), F.col(f"sent.{c}")))
         values = F.struct(F.lit(c).alias("column_name"), old.alias("loaded_value"), new.alias("resent_value"))
-        return F.when(~F.col(c).eqNullSafe(F.col(f"loaded.{c}")), values)
+        return F.when(~F.col(f"sent.{c}").eqNullSafe(F.col(f"loaded.{c}")), values)
 
     rows = resent.select("record_id", "batch_id", F.col("loaded.batch_id").alias("loaded_batch_id"), F.explode(F.array_compact(F.array(*map(change, compared)))).alias("change"))
     return rows.select("record_id", "batch_id", "change.column_name", "loaded_batch_id", "change.loaded_value", "change.resent_value")

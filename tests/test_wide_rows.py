@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from strikemart.operators import facts
+from rows import raw_rows
+from strikemart.operators import facts, incremental
+from strikemart.operators.staging import stage_incidents
 
 
 def plan(df) -> str:
@@ -14,3 +16,8 @@ def test_the_first_version_is_found_without_sorting_rows_before_they_are_sent(sp
     first = facts.first_version(rows)
     assert plan(first).count("Sort ") == 1
     assert sorted(first.collect(), key=str) == sorted([(1, "a", 1), (2, "b", 3), (None, "c", 4)], key=str)
+
+
+def test_a_resent_row_is_sent_once_to_be_compared(spark):
+    changes = incremental.ignored_corrections(stage_incidents(raw_rows(spark, [{}])))
+    assert "_w0" not in plan(changes)  # Spark's name of a copy made for a window
