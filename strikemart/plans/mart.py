@@ -38,10 +38,12 @@ def loadable_batches(staged: DataFrame) -> DataFrame:
 def restrict_to_batches(rows: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """Rows whose batch is in the (materialised) batch list.
 
-    Spark chooses the join by the list's size in bytes; where it broadcasts a
-    short list, a raw table partitioned by batch_id is also pruned at scan time.
+    The list has one short id per load, so it is broadcast. Spark estimates its
+    size from the rows that it was computed from, and for a large raw table would
+    sort and send all of their columns by batch instead. A raw table partitioned
+    by batch_id is also pruned at scan time.
     """
-    return rows.join(batch_ids, "batch_id", "left_semi").select(*rows.columns)
+    return rows.join(F.broadcast(batch_ids), "batch_id", "left_semi").select(*rows.columns)
 
 
 def passing_staged_rows(raw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from rows import raw_rows
 from strikemart.operators import facts, incremental
 from strikemart.operators.staging import stage_incidents
+from strikemart.plans import mart
 
 
 def plan(df) -> str:
@@ -21,3 +22,16 @@ def test_the_first_version_is_found_without_sorting_rows_before_they_are_sent(sp
 def test_a_resent_row_is_sent_once_to_be_compared(spark):
     changes = incremental.ignored_corrections(stage_incidents(raw_rows(spark, [{}])))
     assert "_w0" not in plan(changes)  # Spark's name of a copy made for a window
+
+
+def test_rows_stay_where_they_are_to_meet_a_batch_list_that_seems_large(spark):
+    rows = raw_rows(spark, [{"record_id": 1, "batch_id": "a"}, {"record_id": 2, "batch_id": "b"}])
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")
+    try:
+        kept = mart.restrict_to_batches(rows, spark.createDataFrame([("b",)], "batch_id string"))
+        assert "hashpartitioning" not in plan(kept)
+        assert [r.record_id for r in kept.collect()] == [2]
+    finally:
+        spark.conf.set(limit, before)
