@@ -7,6 +7,8 @@ and a quantile's rank is off by less than 0.3%.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,8 @@ from strikemart.sources import storage
 DISTINCT_BITS = 14
 QUANTILE_SIZE = 2000
 ALL_BATCHES = "ALL"
+# Spark sorts all values of a task that meets more than 128 groups with sketches.
+COLUMNS_TOGETHER = 10
 PROFILE_SCHEMA = "column_name string, row_count long, null_count long, distinct_values binary, numbers binary, batch_id string"
 
 
@@ -32,8 +36,17 @@ def _value(field: T.StructField) -> Column:
 
 
 def profile_batches(rows: DataFrame) -> DataFrame:
-    """One stored profile per batch_id and column of `rows`, in the columns of PROFILE_SCHEMA."""
-    values = rows.select("batch_id", F.inline(F.array(*[_value(f) for f in rows.schema.fields])))
+    """One stored profile per batch_id and column of `rows`, in the columns of PROFILE_SCHEMA.
+
+    A few columns are read at a time, so that a task holds few sketches at once.
+    """
+    fields = rows.schema.fields
+    parts = [fields[i : i + COLUMNS_TOGETHER] for i in range(0, len(fields), COLUMNS_TOGETHER)]
+    return reduce(DataFrame.unionByName, [_profile_columns(rows, part) for part in parts])
+
+
+def _profile_columns(rows: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    values = rows.select("batch_id", F.inline(F.array(*[_value(f) for f in fields])))
     return values.groupBy("batch_id", "column_name").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("text").isNull()).alias("null_count"),

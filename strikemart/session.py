@@ -40,6 +40,17 @@ def split_long_methods(spark: SparkSession) -> None:
         spark.conf.set(limit, "8000")
 
 
+def read_small_parts(spark: SparkSession) -> None:
+    """Let a task read at most 16 MB of files, unless the session has its own limit.
+
+    A stored report takes some 26 bytes but has 69 columns, so Spark's default
+    of 128 MB gives one task millions of rows to clean, profile or write.
+    """
+    limit = "spark.sql.files.maxPartitionBytes"
+    if spark.conf.get(limit) in ("134217728b", "134217728", "128MB"):
+        spark.conf.set(limit, "16MB")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 

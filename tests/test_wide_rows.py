@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from rows import raw_rows
-from strikemart.operators import facts, incremental
+from strikemart import model
+from strikemart.operators import facts, incremental, sketches
 from strikemart.operators.staging import stage_incidents
 from strikemart.plans import mart
+from strikemart.sources import tables
 
 
 def plan(df) -> str:
@@ -35,3 +37,19 @@ def test_rows_stay_where_they_are_to_meet_a_batch_list_that_seems_large(spark):
         assert [r.record_id for r in kept.collect()] == [2]
     finally:
         spark.conf.set(limit, before)
+
+
+def test_a_task_holds_sketches_of_few_columns(spark):
+    profiles = sketches.profile_batches(raw_rows(spark, [{}, {"batch_id": "b"}]))
+    assert plan(profiles).count("Generate inline") == -(-len(model.RAW_SCHEMA) // sketches.COLUMNS_TOGETHER)
+    assert profiles.count() == 2 * len(model.RAW_SCHEMA)
+
+
+def test_a_task_reads_small_parts_of_the_raw_table(spark, tmp_path):
+    raw_rows(spark, [{}]).write.parquet(str(tmp_path / "strike_reports.parquet"))
+    limit = "spark.sql.files.maxPartitionBytes"
+    plain, own = spark.newSession(), spark.newSession()
+    own.conf.set(limit, "64MB")
+    for session, expected in ((plain, "16MB"), (own, "64MB")):
+        assert tables.raw_reports(session, str(tmp_path)).count() == 1
+        assert session.conf.get(limit) == expected
