@@ -51,6 +51,18 @@ def read_small_parts(spark: SparkSession) -> None:
         spark.conf.set(limit, "16MB")
 
 
+def shuffle_small_parts(spark: SparkSession) -> None:
+    """Let Spark join shuffled parts up to 8 MB only, unless the session has its own limit.
+
+    Spark measures parts by their compressed size. Record ids and flags compress so
+    well that a part of the default 64 MB holds millions of reports, which a task
+    cannot sort or group in its memory.
+    """
+    limit = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if spark.conf.get(limit) in ("67108864b", "67108864", "64MB"):
+        spark.conf.set(limit, "8MB")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 

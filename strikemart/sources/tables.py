@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strikemart import model
-from strikemart.session import read_small_parts, split_long_methods
+from strikemart.session import read_small_parts, shuffle_small_parts, split_long_methods
 
 RAW_TABLE = "strike_reports"
 BATCH_LOG_TABLE = "batch_log"
@@ -51,6 +51,7 @@ def read_raw_reports(spark: SparkSession, *paths: str) -> DataFrame:
     """
     split_long_methods(spark)
     read_small_parts(spark)
+    shuffle_small_parts(spark)
     frames = [conform(spark.read.parquet(p), model.RAW_SCHEMA) for p in paths]
     out = frames[0]
     for f in frames[1:]:

@@ -53,3 +53,13 @@ def test_a_task_reads_small_parts_of_the_raw_table(spark, tmp_path):
     for session, expected in ((plain, "16MB"), (own, "64MB")):
         assert tables.raw_reports(session, str(tmp_path)).count() == 1
         assert session.conf.get(limit) == expected
+
+
+def test_a_task_joins_small_shuffled_parts(spark, tmp_path):
+    raw_rows(spark, [{}]).write.parquet(str(tmp_path / "strike_reports.parquet"))
+    limit = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    plain, own = spark.newSession(), spark.newSession()
+    own.conf.set(limit, "32MB")
+    for session, expected in ((plain, "8MB"), (own, "32MB")):
+        assert tables.raw_reports(session, str(tmp_path)).count() == 1
+        assert session.conf.get(limit) == expected
