@@ -6,8 +6,8 @@ from rows import raw_rows
 from strikemart import model
 from strikemart.operators import facts, incremental, sketches
 from strikemart.operators.staging import stage_incidents
-from strikemart.plans import mart
-from strikemart.sources import tables
+from strikemart.plans import mart, replacement
+from strikemart.sources import storage, tables
 
 
 def plan(df) -> str:
@@ -63,3 +63,21 @@ def test_a_task_joins_small_shuffled_parts(spark, tmp_path):
     for session, expected in ((plain, "8MB"), (own, "32MB")):
         assert tables.raw_reports(session, str(tmp_path)).count() == 1
         assert session.conf.get(limit) == expected
+
+
+def test_facts_that_stay_are_copied_without_being_sent(spark, tmp_path, monkeypatch):
+    work, loads = str(tmp_path), [raw_rows(spark, [{"record_id": i} for i in ids], batch) for batch, ids in (("1", [1, 2]), ("2", [2, 3]))]
+    replacement.store_history(loads[0].unionByName(loads[1]), work)
+    sent = []
+    clustered = storage.partitioned_clustered_write
+    monkeypatch.setattr(storage, "partitioned_clustered_write", lambda df, *rest: (sent.append(df.count()), clustered(df, *rest)))
+    mart_now = replacement.replace_batch(spark, work, "1", raw_rows(spark, [{"record_id": 1}], "1"))
+    assert sorted((r.record_id, r.batch_id) for r in mart_now.fact.collect()) == [(1, "1"), (2, "2"), (3, "2")]
+    assert sent == [2]
+
+
+def test_stored_rows_are_small_enough_to_join_where_facts_are(spark):
+    many = spark.range(200_000)
+    few = storage.store_rows(many.where("id % 100000 = 0"))
+    assert "BroadcastHashJoin" in plan(many.join(few, "id"))
+    assert sorted(r.id for r in few.collect()) == [0, 100_000]
