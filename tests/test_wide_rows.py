@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from rows import raw_rows
 from strikemart import model
 from strikemart.operators import facts, incremental, sketches
 from strikemart.operators.staging import stage_incidents
-from strikemart.plans import mart, replacement
+from strikemart.plans import mart, replacement, requests
 from strikemart.sources import storage, tables
 
 
@@ -81,3 +83,14 @@ def test_stored_rows_are_small_enough_to_join_where_facts_are(spark):
     few = storage.store_rows(many.where("id % 100000 = 0"))
     assert "BroadcastHashJoin" in plan(many.join(few, "id"))
     assert sorted(r.id for r in few.collect()) == [0, 100_000]
+
+
+def test_day_totals_are_sent_once_to_be_added_up(spark, monkeypatch):
+    rows = "scope string, incident_date date, flight_phase string, species_name string, aircraft_damage long, injuries long"
+    facts_read = spark.createDataFrame([(None, dt.date(2015, 3, day), "CLIMB", "TEST GULL", 1, 0) for day in (1, 1, 2)], rows)
+    stored = []
+    store = storage.store_rows
+    monkeypatch.setattr(storage, "store_rows", lambda df: (stored.append(plan(df)), store(df))[1])
+    cube = requests.cubes(facts_read)["species_name"]
+    assert stored[0].count("Exchange hashpartitioning") == 2
+    assert sorted((r.level, r.seg.day, r.n, r.dmg) for r in cube.collect()) == [("D", 1, 2, 2), ("D", 2, 1, 1), ("M", 1, 3, 3), ("Y", 1, 3, 3)]
