@@ -43,7 +43,7 @@ def batch_drift(spark: SparkSession, folder: str) -> DataFrame:
 def similar_member_names(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
     """Airport, operator and species names of the accumulated mart that are probably spellings of one name."""
     mart = marts.full_history_mart(tables.raw_reports(spark, folder))
-    fact = storage.materialize(mart.fact.select("airport_id", "operator_id", "species_id"))
+    fact = storage.store_rows(mart.fact.select("airport_id", "operator_id", "species_id"))
     named = [names.name_incidents(fact, mart.dims[f"dim_{d}"], f"{d}_id", column, d) for d, column in NAME_COLUMNS.items()]
     return names.similar_names(storage.materialize(reduce(DataFrame.unionByName, named)), max_distance)
 
@@ -62,7 +62,7 @@ def damage_risk_scores(
 
     The fitted model is stored as `damage_model` under `out_folder`, which must not hold one yet.
     """
-    fact = storage.materialize(marts.full_history_mart(tables.raw_reports(spark, folder)).fact)
+    fact = storage.store_rows(marts.full_history_mart(tables.raw_reports(spark, folder)).fact.select(*damage_risk.FACT_COLUMNS))
     path = f"{out_folder or new_work_dir(spark, 'damage-risk')}/damage_model"
     fitted = damage_risk.learn_damage_risk(fact.where(F.col("incident_date") < F.lit(since)), path)
     return damage_risk.damage_risk(fact.where(F.col("incident_date") >= F.lit(since)), fitted)

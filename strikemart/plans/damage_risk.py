@@ -20,6 +20,8 @@ MEMBERS = [key for key in model.FACT_KEY_COLUMNS if key != "date_id"]
 SIZES = ["height", "speed", "distance", "fatalities", "injuries"]
 STRIKES = [flag for flag in model.PART_FLAG_COLUMNS if not flag.endswith("_damage")]
 WORD_SLOTS = 1 << 16
+# All that is read of a fact.
+FACT_COLUMNS = ["record_id", "incident_date", "aircraft_damage", *MEMBERS, *STRIKES, *SIZES]
 
 
 def _words() -> Column:

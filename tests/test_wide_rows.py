@@ -8,7 +8,7 @@ from rows import raw_rows
 from strikemart import model
 from strikemart.operators import facts, incremental, sketches
 from strikemart.operators.staging import stage_incidents
-from strikemart.plans import mart, replacement, requests
+from strikemart.plans import analyses, mart, replacement, requests
 from strikemart.sources import storage, tables
 
 
@@ -94,3 +94,12 @@ def test_day_totals_are_sent_once_to_be_added_up(spark, monkeypatch):
     cube = requests.cubes(facts_read)["species_name"]
     assert stored[0].count("Exchange hashpartitioning") == 2
     assert sorted((r.level, r.seg.day, r.n, r.dmg) for r in cube.collect()) == [("D", 1, 2, 2), ("D", 2, 1, 1), ("M", 1, 3, 3), ("Y", 1, 3, 3)]
+
+
+def test_only_what_the_damage_risk_needs_is_kept_of_facts(spark, tmp_path, monkeypatch):
+    raw_rows(spark, [{"record_id": 1}, {"record_id": 2, "incident_year": 2013}]).write.parquet(str(tmp_path / "strike_reports.parquet"))
+    kept = []
+    store = storage.store_rows
+    monkeypatch.setattr(storage, "store_rows", lambda df: (kept.append(df.columns), store(df))[1])
+    assert [r.record_id for r in analyses.damage_risk_scores(spark, str(tmp_path)).collect()] == [1]
+    assert len(kept) == 1 and not {"date_id", "batch_id", "nose_damage"} & set(kept[0])
