@@ -96,4 +96,4 @@ def _new_rows(staged: DataFrame, verdicts: DataFrame, pending: DataFrame, stored
     candidates = facts.fact_build(staged_ok, fail_on_impossible_date=False).join(order, "batch_id")
     unseen = incremental.fact_append_new(candidates, stored.fact)
     first = facts.first_version(unseen, order="load_order")
-    return members, storage.materialize(first.select(*model.FACT_COLUMNS))
+    return members, storage.store_rows(first.select(*model.FACT_COLUMNS))

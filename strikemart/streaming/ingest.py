@@ -88,7 +88,7 @@ def parsed_lines(lines: DataFrame, schema: T.StructType = model.REPORT_SCHEMA) -
         F.regexp_replace("line", "\r$", "").alias("line"),
     )
     parsed = placed.withColumn("f", F.from_csv("line", kinds, options))
-    cells = storage.materialize(
+    cells = storage.store_rows(
         parsed.select("path", "modified_at", "position", (F.col("line") == "").alias("empty"),
                       F.col("f.malformed").isNull().alias("whole"), F.array(*[f"f.{c}" for c in fields]).alias("cells"))
     )
@@ -96,7 +96,8 @@ def parsed_lines(lines: DataFrame, schema: T.StructType = model.REPORT_SCHEMA) -
     names = F.transform("header.cells", lambda h: F.lower(F.regexp_replace(F.trim(h), r"\s+", "_")))
     declared = F.array(*[F.lit(n) for n in sorted(schema.fieldNames())])
     headers = first.select("path", "first", names.alias("names"), (F.col("header.whole") & (F.array_sort(names) == declared)).alias("named"))
-    body = cells.join(headers, "path").where("position <> first AND NOT empty")
+    # One header per file of a micro-batch goes to the lines, which stay where they are.
+    body = cells.join(F.broadcast(headers), "path").where("position <> first AND NOT empty")
 
     def text(name: str) -> F.Column:
         return F.get("cells", F.array_position("names", F.lit(name)).cast("int") - 1)
@@ -155,7 +156,7 @@ def load_micro_batch(lines: DataFrame, targets: StreamTargets, base_time: dt.dat
     files = _take_files(rows, targets, base_time, interval)
     log = storage.create_table_if_absent(spark, targets.log, model.BATCH_LOG_SCHEMA)
     waiting = storage.materialize(files.where("NOT set_aside").join(log.select("batch_id"), "batch_id", "left_anti"))
-    stamped = rows.join(waiting.select("path", "batch_id", "source_file_name", "ingestion_timestamp"), "path")
+    stamped = rows.join(F.broadcast(waiting.select("path", "batch_id", "source_file_name", "ingestion_timestamp")), "path")
     # Replaces only the partitions of these batches, which an interrupted run may have left.
     writer = stamped.select(*model.RAW_SCHEMA.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("batch_id").parquet(targets.raw_folder)

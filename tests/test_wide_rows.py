@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import types as T
+
 from rows import raw_rows
 from strikemart import model
 from strikemart.operators import facts, incremental, sketches
 from strikemart.operators.staging import stage_incidents
 from strikemart.plans import analyses, mart, replacement, requests
 from strikemart.sources import storage, tables
+from strikemart.streaming import ingest
 
 
 def plan(df) -> str:
@@ -103,3 +106,18 @@ def test_only_what_the_damage_risk_needs_is_kept_of_facts(spark, tmp_path, monke
     monkeypatch.setattr(storage, "store_rows", lambda df: (kept.append(df.columns), store(df))[1])
     assert [r.record_id for r in analyses.damage_risk_scores(spark, str(tmp_path)).collect()] == [1]
     assert len(kept) == 1 and not {"date_id", "batch_id", "nose_damage"} & set(kept[0])
+
+
+def test_landed_lines_stay_where_they_are_to_meet_their_header(spark):
+    # Made up for the test: two files of one column each.
+    rows = [(path, dt.datetime(2024, 1, 1), 0, n, line) for path in ("a", "b") for n, line in enumerate(("Record ID", "7"))]
+    lines = spark.createDataFrame(rows, "path string, modified_at timestamp, block long, line_no long, line string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")
+    try:
+        parsed = ingest.parsed_lines(lines, T.StructType([T.StructField("record_id", T.LongType())]))
+        assert "SortMergeJoin" not in plan(parsed)
+        assert sorted((r.path, r.fits, r.record_id) for r in parsed.collect()) == [("a", True, 7), ("b", True, 7)]
+    finally:
+        spark.conf.set(limit, before)
