@@ -384,7 +384,7 @@ def fact_append_new(spark: SparkSession, folder: str, batch_id: str | None = Non
         marts.write_fact(marts.history_fact(_passing_before(raw, b)), f"{version}/{marts.FACT_TABLE}")
         storage.publish_version(spark, out_folder, version)
     path = f"{version}/{marts.FACT_TABLE}"
-    new = storage.materialize(incremental.fact_append_new(candidates, marts.read_fact(spark, path)))
+    new = storage.store_rows(incremental.fact_append_new(candidates, marts.read_fact(spark, path)))
     marts.append_fact(new, path)
     return new
 
