@@ -5,8 +5,10 @@ oldest first: each is checked against the forty rules and for impossible
 dates; a failing batch adds nothing and is marked FAILED_ANALYTIC; passing
 batches add their unseen dimension members, then the facts of record ids
 the mart does not hold yet, the earliest batch of the run winning. All
-batches are handled together: one rule aggregate, one anti-join per
-dimension, one anti-join and one first-version window for the facts.
+batches are handled together: the raw table is read once for their cleaned
+rows, which are stored; then one rule aggregate, one aggregate for the members
+of all dimensions and one anti-join for each, one anti-join and one
+first-version window for the facts.
 """
 
 from __future__ import annotations
@@ -54,7 +56,8 @@ def load_backlog(
     n_pending = pending.count()
     if n_pending == 0:
         return spark.createDataFrame([], marts.FACT_SCHEMA)
-    staged = marts.restrict_to_batches(stage_incidents(raw), pending.select("batch_id"))
+    # Most of the raw table is loaded already, so its other batches are dropped before any text is cleaned.
+    staged = storage.store_rows(stage_incidents(marts.restrict_to_batches(raw, pending.select("batch_id"))))
     verdicts = storage.materialize(quality.batch_verdicts(staged))
     storage.append_rows(storage.materialize(batches.status_events(log, pending, model.ANALYTIC_RUNNING, run_time)), log_path)
     later = run_time + dt.timedelta(seconds=1)
@@ -80,13 +83,15 @@ def load_backlog(
 def _new_rows(staged: DataFrame, verdicts: DataFrame, pending: DataFrame, stored: marts.Mart) -> tuple[dict[str, DataFrame], DataFrame]:
     """The dimension members and facts that passing batches add to the stored mart, all computed before any is written."""
     staged_ok = marts.restrict_to_batches(staged, verdicts.where("loadable").select("batch_id"))
+    found = dimensions.split_dimension_members(storage.materialize(dimensions.all_dimension_members(staged_ok)))
     members = {}
     for spec in model.DIMENSIONS:
         attrs = list(spec.attributes)
-        new = incremental.dim_append_new(staged_ok, stored.dims[spec.name], spec)
+        new = incremental.dim_append_new(found[spec.name], stored.dims[spec.name], spec)
         members[spec.name] = storage.materialize(new.select(dimensions.surrogate_key(*attrs).alias("id"), *attrs))
+    date_parts = found["dim_date"].select(*[F.col(c).alias(part) for c, part in zip(("year", "month", "day"), model.DATE_PARTS)])
     new_dates = incremental.anti_join_new_rows(
-        dimensions.observed_dates(staged_ok), stored.dims["dim_date"].select("full_date"), ["full_date"]
+        dimensions.observed_dates(date_parts), stored.dims["dim_date"].select("full_date"), ["full_date"]
     )
     fd = F.col("full_date")
     members["dim_date"] = storage.materialize(

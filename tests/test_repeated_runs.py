@@ -90,6 +90,39 @@ def test_a_killed_backlog_load_is_taken_up_by_the_next(spark, tmp_path, monkeypa
     assert load(3).count() == 0
 
 
+def test_a_backlog_load_reads_the_raw_table_once(spark, tmp_path, monkeypatch):
+    loaded, good, bad = "20240101000000", "20240101000500", "20240101001000"
+    odd = {"airport": None, "state": " ", "engines": None, "incident_day": 15}
+    rows = [
+        {"record_id": 1, "batch_id": loaded},
+        {"record_id": 1, "batch_id": good, "airport": "RENAMED FIELD"},
+        {"record_id": 2, "batch_id": good} | odd,
+        {"record_id": 3, "batch_id": good, "incident_month": None, "species_id": "S2"},
+        {"record_id": 4, "batch_id": bad, "species_id": "S3"},
+        {"record_id": 4, "batch_id": bad, "species_id": "S3"},
+    ]
+    raw_rows(spark, rows).write.parquet(f"{tmp_path}/raw")
+    raw = tables.read_raw_reports(spark, f"{tmp_path}/raw")
+    marts.store_full_history_mart(raw.where(f"batch_id = '{loaded}'"), f"{tmp_path}/mart")
+    now = dt.datetime(2024, 1, 2)
+    events = [(i, b, "a.csv", now, s, now) for i, (b, s) in enumerate([(loaded, model.ANALYTIC), (good, model.PROCESSED), (bad, model.PROCESSED)])]
+    spark.createDataFrame(events, model.BATCH_LOG_SCHEMA).write.parquet(f"{tmp_path}/log")
+
+    computed = []
+    for name in ("materialize", "store_rows"):
+        run = getattr(storage, name)
+        monkeypatch.setattr(storage, name, lambda df, run=run: (computed.append(df._jdf.queryExecution().executedPlan().toString()), run(df))[1])
+    added = backlog.load_backlog(raw, f"{tmp_path}/mart", f"{tmp_path}/log", now + dt.timedelta(minutes=1))
+    assert sum(f"{tmp_path}/raw" in plan for plan in computed) == 1
+
+    assert [(r["record_id"], r["batch_id"]) for r in added.collect()] == [(2, good)]
+    dims = marts.read_mart(spark, f"{tmp_path}/mart").dims
+    assert {(r["airport_name"], r["state"]) for r in dims["dim_airport"].collect()} == {("TEST FIELD", "TX"), ("RENAMED FIELD", "TX"), ("UNKNOWN", "UNKNOWN")}
+    assert sorted(r["species_id"] for r in dims["dim_species"].collect()) == ["S1", "S2"]
+    assert sorted(r["full_date"].day for r in dims["dim_date"].collect()) == [14, 15]
+    assert _current(spark, f"{tmp_path}/log") == {loaded: model.ANALYTIC, good: model.ANALYTIC, bad: model.FAILED_ANALYTIC}
+
+
 def test_the_default_run_time_follows_the_landed_file_that_is_loaded(spark):
     data = folder(LOADED)
     assert landing.batch_id_of(refresh.default_run_time(tables.landed_files(spark, data), tables.raw_reports(spark, data))) == "20240304062600"
