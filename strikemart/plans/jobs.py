@@ -538,9 +538,15 @@ def top_species(
 def recent_incidents(
     spark: SparkSession, folder: str, start_date=None, end_date=None, airport_name=None, k: int = 1000
 ) -> DataFrame:
-    """The k latest matching incidents with their member attributes."""
+    """The k latest matching incidents with their member attributes.
+
+    The members are computed before they are looked up by id. Otherwise Spark
+    would look up each raw report before it reduces them to members, and make an
+    id for every report.
+    """
     m = _history(spark, folder)
-    return reports.recent_incidents(m.fact, m.dims, _filter(start_date, end_date, airport_name), k)
+    dims = {name: storage.materialize(m.dims[name].select("id", *attrs)) for name, _, attrs in reports.DETAIL_LOOKUPS}
+    return reports.recent_incidents(m.fact, dims, _filter(start_date, end_date, airport_name), k)
 
 
 def part_damage_by_aircraft_type(spark: SparkSession, folder: str) -> DataFrame:

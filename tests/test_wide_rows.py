@@ -10,7 +10,7 @@ from rows import raw_rows
 from strikemart import model
 from strikemart.operators import facts, incremental, sketches
 from strikemart.operators.staging import stage_incidents
-from strikemart.plans import analyses, mart, replacement, requests
+from strikemart.plans import analyses, jobs, mart, replacement, requests
 from strikemart.sources import storage, tables
 from strikemart.streaming import ingest
 
@@ -108,6 +108,18 @@ def test_only_what_the_damage_risk_needs_is_kept_of_facts(spark, tmp_path, monke
     assert len(kept) == 1 and not {"date_id", "batch_id", "nose_damage"} & set(kept[0])
 
 
+def test_ids_are_made_for_members_and_not_for_each_report_that_is_looked_up(spark, tmp_path):
+    rows = [{"record_id": 1}, {"record_id": 2, "airport": None, "species_name": " "}, {"record_id": 3, "incident_day": None}, {"record_id": 4, "incident_day": 15}]
+    raw_rows(spark, rows).write.parquet(str(tmp_path / "strike_reports.parquet"))
+    latest = jobs.recent_incidents(spark, str(tmp_path), k=3)
+    assert "md5(" not in plan(latest)
+    assert [(r["rank"], r.full_date.day, r.airport_name, r.species_name) for r in latest.collect()] == [
+        (1, 15, "TEST FIELD", "TEST GULL"), (2, 14, "TEST FIELD", "TEST GULL"), (3, 14, "UNKNOWN", "UNKNOWN"),
+    ]
+    named = jobs.recent_incidents(spark, str(tmp_path), airport_name="UNKNOWN")
+    assert [r["rank"] for r in named.collect()] == [1]
+
+
 def test_landed_lines_stay_where_they_are_to_meet_their_header(spark):
     # Made up for the test: two files of one column each.
     rows = [(path, dt.datetime(2024, 1, 1), 0, n, line) for path in ("a", "b") for n, line in enumerate(("Record ID", "7"))]
