@@ -53,11 +53,13 @@ def load_backlog(
         storage.append_rows(killed, log_path)
         log = _read_log(spark, log_path)
     pending = storage.materialize(batches.pending_batches(log))
-    n_pending = pending.count()
-    if n_pending == 0:
+    batch_ids = [r["batch_id"] for r in pending.select("batch_id").collect()]
+    if not batch_ids:
         return spark.createDataFrame([], marts.FACT_SCHEMA)
-    # Most of the raw table is loaded already, so its other batches are dropped before any text is cleaned.
-    staged = storage.store_rows(stage_incidents(marts.restrict_to_batches(raw, pending.select("batch_id"))))
+    # Most of the raw table is loaded already. A scan that knows the batch ids skips other partitions
+    # and row groups, and rows of other batches are dropped before any text is cleaned.
+    waiting = marts.restrict_to_batches(raw.where(F.col("batch_id").isin(batch_ids)), pending.select("batch_id"))
+    staged = storage.store_rows(stage_incidents(waiting))
     verdicts = storage.materialize(quality.batch_verdicts(staged))
     storage.append_rows(storage.materialize(batches.status_events(log, pending, model.ANALYTIC_RUNNING, run_time)), log_path)
     later = run_time + dt.timedelta(seconds=1)

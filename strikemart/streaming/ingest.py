@@ -189,6 +189,11 @@ def start_stream_ingest(
 
 
 def streamed_facts(spark: SparkSession, targets: StreamTargets) -> DataFrame:
-    """All facts that the stream has added to the mart."""
+    """All facts that the stream has added to the mart.
+
+    The stored facts of batches older than its first one are skipped by their row groups' largest batch id.
+    """
     loaded = storage.create_table_if_absent(spark, targets.files, FILES_SCHEMA).where("NOT set_aside").select("batch_id")
-    return marts.read_mart(spark, targets.mart_folder).fact.join(loaded, "batch_id", "left_semi").select(*model.FACT_COLUMNS)
+    first = loaded.agg(F.min("batch_id")).first()[0]
+    fact = marts.read_mart(spark, targets.mart_folder).fact.where(F.col("batch_id") >= F.lit(first))
+    return fact.join(loaded, "batch_id", "left_semi").select(*model.FACT_COLUMNS)

@@ -15,6 +15,7 @@ from strikemart.operators.staging import stage_incidents
 from strikemart.plans import backlog, jobs, refresh
 from strikemart.plans import mart as marts
 from strikemart.sources import landing, storage, tables
+from strikemart.streaming import ingest
 from rows import raw_rows
 
 LOADED = "sf0.001"
@@ -123,6 +124,27 @@ def test_a_backlog_load_reads_the_raw_table_once(spark, tmp_path, monkeypatch):
     assert _current(spark, f"{tmp_path}/log") == {loaded: model.ANALYTIC, good: model.ANALYTIC, bad: model.FAILED_ANALYTIC}
 
 
+def test_a_stream_leaves_older_batches_and_their_facts_unread(spark, tmp_path):
+    old, new = "20240101000000", "20240101000500"
+    targets = ingest.StreamTargets(*[f"{tmp_path}/{name}" for name in ("raw", "mart", "checkpoint", "log")])
+    marts.store_full_history_mart(raw_rows(spark, [{"record_id": 1}, {"record_id": 2}], old), targets.mart_folder)
+    assert ingest.streamed_facts(spark, targets).count() == 0
+    raw_rows(spark, [{"record_id": 2}, {"record_id": 3}], new).write.partitionBy("batch_id").parquet(targets.raw_folder)
+    # Made up for the test: a loaded batch whose file fails whoever reads it.
+    (tmp_path / "raw" / f"batch_id={old}").mkdir()
+    (tmp_path / "raw" / f"batch_id={old}" / "part-0.parquet").write_text("not a Parquet file")
+    now = dt.datetime(2024, 1, 2)
+    events = [(1, old, "a.csv", now, model.ANALYTIC, now), (2, new, "b.csv", now, model.PROCESSED, now)]
+    spark.createDataFrame(events, model.BATCH_LOG_SCHEMA).write.parquet(targets.log)
+    spark.createDataFrame([("b.csv", "b.csv", new, now, False), ("c.csv", "c.csv", "0", now, True)], ingest.FILES_SCHEMA).write.mode("append").parquet(targets.files)
+
+    raw = storage.read_batches(spark, targets.raw_folder, model.RAW_SCHEMA)
+    backlog.load_backlog(raw, targets.mart_folder, targets.log, now + dt.timedelta(minutes=1))
+    added = ingest.streamed_facts(spark, targets)
+    assert [(r["record_id"], r["batch_id"]) for r in added.collect()] == [(3, new)]
+    assert f"GreaterThanOrEqual(batch_id,{new})" in added._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_default_run_time_follows_the_landed_file_that_is_loaded(spark):
     data = folder(LOADED)
     assert landing.batch_id_of(refresh.default_run_time(tables.landed_files(spark, data), tables.raw_reports(spark, data))) == "20240304062600"
